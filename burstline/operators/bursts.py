@@ -42,7 +42,7 @@ def _int(c: Column) -> Column:
 def annotate_bursts(readings: DataFrame, gap_ms: int = schemas.RESET_GAP_MS,
                     bucket_ms: int = DEFAULT_BUCKET_MS, key: str = "user_id",
                     order: list[str] | None = None) -> DataFrame:
-    """Add ``gap_ms, is_reset, burst_no, count, elapsed_cs, inc_cs, rate`` to every keyed row.
+    """Add ``gap_ms, is_reset, is_burst_start, burst_no, count, elapsed_cs, inc_cs, rate`` to keyed rows.
 
     ``order`` must start with ``arrival_ms`` (the bucketed clock). Rows with a
     NULL key are dropped. One output row per input row.
@@ -113,7 +113,7 @@ def annotate_bursts(readings: DataFrame, gap_ms: int = schemas.RESET_GAP_MS,
                .withColumn("_end_notr", _int(F.sum("_contrib_notr").over(seg_running)))
                .withColumn("_end_inc", _int(F.sum("_contrib_inc").over(seg_running))))
     carry = buckets.select(
-        key, "_bucket", "_first_gap", "_r_first", "_inc_first", "_resets_before",
+        key, "_bucket", "_has_prev", "_first_gap", "_r_first", "_inc_first", "_resets_before",
         F.coalesce(F.lag("_end_notr").over(by_user), F.lit(0).cast("long")).alias("_carry_notr"),
         F.coalesce(F.lag("_end_inc").over(by_user), F.lit(0).cast("long")).alias("_carry_inc"),
     )
@@ -131,6 +131,8 @@ def annotate_bursts(readings: DataFrame, gap_ms: int = schemas.RESET_GAP_MS,
         *[c for c in readings.columns],
         _int(F.when(F.col("_first"), F.col("_first_gap")).otherwise(F.col("_gap"))).alias("gap_ms"),
         F.when(F.col("_first"), first_reset).otherwise(F.col("_r") == 1).alias("is_reset"),
+        F.when(F.col("_first"), first_reset | ~F.col("_has_prev")).otherwise(F.col("_r") == 1)
+        .alias("is_burst_start"),
         _int(F.col("_resets_before") + F.col("_r_first") + F.col("_cum_r")).alias("burst_no"),
         _int(count).alias("count"),
         _int(elapsed).alias("elapsed_cs"),
