@@ -66,11 +66,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Root folder for published tables, stream sinks and stream checkpoints."""
+    """Root folder for published tables, stream sinks and stream checkpoints.
+
+    Uses the configured shared checkpoint folder itself (not the per-context
+    subfolder Spark creates under it), so reruns in new sessions find the
+    same outputs and checkpoints.
+    """
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    root = checkpoint_dir(spark).rstrip("/") + "/burstline"
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    if shared:
+        checkpoint_dir(spark)
+        root = shared.rstrip("/") + "/burstline"
+    else:
+        root = checkpoint_dir(spark).rstrip("/") + "/burstline"
     spark.conf.set(OUTPUT_DIR_CONF, root)
     return root
 
