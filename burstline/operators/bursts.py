@@ -4,7 +4,8 @@ Per user, in record order ``(arrival_ms, seq, sensor, kafka_partition)``:
 
 * ``gap_ms`` is the arrival time since the user's previous record (0 for the
   first). A gap of ``gap_ms`` (5 s) or more resets: ``is_reset``.
-* ``burst_no`` counts the resets so far, from 0.
+* ``burst_no`` counts the resets so far, from 0; ``is_burst_start`` marks the
+  first row of every burst.
 * ``count`` is 1 on the user's first record, the previous count + 1 after a
   short gap, and 0 on a reset record.
 * ``elapsed_cs`` (hundredths of a second) adds ``(gap + 5) div 10`` after a
@@ -14,12 +15,15 @@ Per user, in record order ``(arrival_ms, seq, sensor, kafka_partition)``:
 
 A plain window per user would put a user's whole history into one task, and
 one account may hold a large share of all rows. The scan is therefore split
-into time buckets: every ``(user, bucket)`` is an independent window task, a
-small per-bucket summary carries state (last arrival, open count and
-elapsed time, resets so far) across buckets with a second window over the
-summaries, and the carry is joined back. The big side is shuffled once, on
-``(user_id, bucket)``; only the summaries (one row per user and bucket) move
-again. Results do not depend on the bucket width.
+into arrival-time buckets no wider than the reset gap. Inside such a bucket
+no gap can reach the reset threshold, so a bucket can only reset at its first
+row. Every ``(user, bucket)`` is an independent window task; a per-bucket
+summary (first and last arrival, rows, elapsed steps) is scanned per user to
+carry count and elapsed time across buckets, and the carry is joined back.
+A bucket holds at most one gap-width of a user's rows, and the per-user
+summary scan at most one row per gap-width of time, whatever the user's share
+of the data. The rows are shuffled once on ``(user_id, bucket)``; the
+summary branch shuffles only the order columns, and the carry is small.
 """
 
 from __future__ import annotations
@@ -30,8 +34,6 @@ from pyspark.sql import functions as F
 from burstline import schemas
 from burstline.operators.merge import keyed
 
-DEFAULT_BUCKET_MS = 60_000
-
 _BURST_COLUMNS = ["gap_ms", "is_reset", "burst_no"]
 
 
@@ -39,101 +41,80 @@ def _int(c: Column) -> Column:
     return c.cast("long")
 
 
+def _step(gap: Column) -> Column:
+    """Elapsed hundredths added by a short gap: the gap rounded to 10 ms, half up."""
+    return F.floor((gap + 5) / 10).cast("long")
+
+
 def annotate_bursts(readings: DataFrame, gap_ms: int = schemas.RESET_GAP_MS,
-                    bucket_ms: int = DEFAULT_BUCKET_MS, key: str = "user_id",
+                    bucket_ms: int | None = None, key: str = "user_id",
                     order: list[str] | None = None) -> DataFrame:
     """Add ``gap_ms, is_reset, is_burst_start, burst_no, count, elapsed_cs, inc_cs, rate`` to keyed rows.
 
-    ``order`` must start with ``arrival_ms`` (the bucketed clock). Rows with a
-    NULL key are dropped. One output row per input row.
+    ``order`` must start with ``arrival_ms``. ``bucket_ms`` (default and
+    maximum: ``gap_ms``) sets the bucket width. Rows with a NULL key are
+    dropped. One output row per input row.
     """
     order = list(order or schemas.RECORD_ORDER)
     if order[0] != "arrival_ms":
         raise ValueError("record order must start with arrival_ms")
     gap_ms = int(gap_ms)
+    width = max(1, min(int(bucket_ms or gap_ms), gap_ms))
     rows = readings.where(F.col(key).isNotNull()).withColumn(
-        "_bucket", F.floor(F.col("arrival_ms") / F.lit(int(bucket_ms))).cast("long"))
+        "_bucket", F.floor(F.col("arrival_ms") / F.lit(width)).cast("long"))
 
     part = [key, "_bucket"]
     w = Window.partitionBy(*part).orderBy(*order)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
     prev = F.lag("arrival_ms").over(w)
     local = (rows
-             .withColumn("_first", prev.isNull())
              .withColumn("_gap", F.col("arrival_ms") - prev)
-             .withColumn("_r", F.when(F.col("_first"), 0).otherwise(
-                 (F.col("_gap") >= gap_ms).cast("int")))
-             .withColumn("_inc", F.when(F.col("_first") | (F.col("_r") == 1), F.lit(0).cast("long"))
-                         .otherwise(F.floor((F.col("_gap") + 5) / 10).cast("long")))
-             .withColumn("_cum_r", _int(F.sum("_r").over(running)))
-             .withColumn("_cum_notr", _int(F.sum(1 - F.col("_r")).over(running)))
+             .withColumn("_inc", F.coalesce(_step(F.col("_gap")), F.lit(0).cast("long")))
+             .withColumn("_first", F.col("_gap").isNull())
+             .withColumn("_pos", F.row_number().over(w).cast("long"))
              .withColumn("_cum_inc", _int(F.sum("_inc").over(running))))
-    local = (local
-             .withColumn("_base_notr", F.max(F.when(F.col("_r") == 1, F.col("_cum_notr"))).over(running))
-             .withColumn("_base_inc", F.max(F.when(F.col("_r") == 1, F.col("_cum_inc"))).over(running)))
 
-    # One summary row per (user, bucket).
+    # One summary row per (user, bucket): the carry across buckets is scanned on these.
     buckets = local.groupBy(*part).agg(
         F.min("arrival_ms").alias("_first_arr"),
         F.max("arrival_ms").alias("_last_arr"),
         F.count(F.lit(1)).alias("_n"),
-        _int(F.sum("_r")).alias("_r_local"),
-        _int(F.sum("_inc")).alias("_inc_local"),
-        F.max(F.when(F.col("_r") == 1, F.col("_cum_notr"))).alias("_last_base_notr"),
-        F.max(F.when(F.col("_r") == 1, F.col("_cum_inc"))).alias("_last_base_inc"),
-    )
+        _int(F.sum("_inc")).alias("_inc_local"))
     by_user = Window.partitionBy(key).orderBy("_bucket")
     user_running = by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev_last = F.lag("_last_arr").over(by_user)
     buckets = (buckets
                .withColumn("_has_prev", prev_last.isNotNull())
-               .withColumn("_first_gap", F.when(prev_last.isNull(), F.lit(0).cast("long"))
-                           .otherwise(F.col("_first_arr") - prev_last))
-               .withColumn("_r_first", (F.col("_first_gap") >= gap_ms).cast("int"))
-               .withColumn("_inc_first", F.when(F.col("_r_first") == 1, F.lit(0).cast("long"))
-                           .otherwise(F.floor((F.col("_first_gap") + 5) / 10).cast("long")))
-               .withColumn("_r_all", F.col("_r_local") + F.col("_r_first")))
-    # State left at the end of each bucket: rows and time since its last reset.
-    contrib_notr = (F.when(F.col("_r_local") > 0,
-                           F.col("_n") - F.col("_r_local") - F.col("_last_base_notr"))
-                    .when(F.col("_r_first") == 1, F.col("_n") - 1)
-                    .otherwise(F.col("_n")))
-    contrib_inc = (F.when(F.col("_r_local") > 0, F.col("_inc_local") - F.col("_last_base_inc"))
-                   .when(F.col("_r_first") == 1, F.col("_inc_local"))
-                   .otherwise(F.col("_inc_first") + F.col("_inc_local")))
-    buckets = (buckets
-               .withColumn("_contrib_notr", _int(contrib_notr))
-               .withColumn("_contrib_inc", _int(contrib_inc))
-               .withColumn("_seg", _int(F.sum((F.col("_r_all") > 0).cast("int")).over(user_running)))
-               .withColumn("_resets_before", _int(F.sum("_r_all").over(user_running)) - F.col("_r_all")))
+               .withColumn("_first_gap", F.coalesce(F.col("_first_arr") - prev_last, F.lit(0).cast("long")))
+               .withColumn("_reset", F.col("_first_gap") >= gap_ms)
+               .withColumn("_inc_first", F.when(F.col("_reset"), F.lit(0).cast("long"))
+                           .otherwise(_step(F.col("_first_gap"))))
+               .withColumn("_seg", _int(F.sum(F.col("_reset").cast("int")).over(user_running)))
+               .withColumn("_contrib_n", F.when(F.col("_reset"), F.col("_n") - 1).otherwise(F.col("_n")))
+               .withColumn("_contrib_inc", F.when(F.col("_reset"), F.col("_inc_local"))
+                           .otherwise(F.col("_inc_first") + F.col("_inc_local"))))
     seg_running = (Window.partitionBy(key, "_seg").orderBy("_bucket")
                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     buckets = (buckets
-               .withColumn("_end_notr", _int(F.sum("_contrib_notr").over(seg_running)))
+               .withColumn("_end_n", _int(F.sum("_contrib_n").over(seg_running)))
                .withColumn("_end_inc", _int(F.sum("_contrib_inc").over(seg_running))))
     carry = buckets.select(
-        key, "_bucket", "_has_prev", "_first_gap", "_r_first", "_inc_first", "_resets_before",
-        F.coalesce(F.lag("_end_notr").over(by_user), F.lit(0).cast("long")).alias("_carry_notr"),
-        F.coalesce(F.lag("_end_inc").over(by_user), F.lit(0).cast("long")).alias("_carry_inc"),
-    )
+        key, "_bucket", "_has_prev", "_first_gap", "_reset", "_inc_first",
+        (F.col("_seg") - F.col("_reset").cast("long")).alias("_resets_before"),
+        F.coalesce(F.lag("_end_n").over(by_user), F.lit(0).cast("long")).alias("_carry_n"),
+        F.coalesce(F.lag("_end_inc").over(by_user), F.lit(0).cast("long")).alias("_carry_inc"))
 
     joined = local.join(carry, on=part, how="inner")
-    seen_reset = F.col("_base_notr").isNotNull()
-    first_reset = F.col("_r_first") == 1
-    count = (F.when(seen_reset, F.col("_cum_notr") - F.col("_base_notr"))
-             .when(first_reset, F.col("_cum_notr") - 1)
-             .otherwise(F.col("_carry_notr") + F.col("_cum_notr")))
-    elapsed = (F.when(seen_reset, F.col("_cum_inc") - F.col("_base_inc"))
-               .when(first_reset, F.col("_cum_inc"))
-               .otherwise(F.col("_carry_inc") + F.col("_inc_first") + F.col("_cum_inc")))
+    reset = F.col("_reset")
+    count = F.when(reset, F.col("_pos") - 1).otherwise(F.col("_carry_n") + F.col("_pos"))
+    elapsed = F.when(reset, F.col("_cum_inc")).otherwise(F.col("_carry_inc") + F.col("_inc_first")
+                                                          + F.col("_cum_inc"))
     out = joined.select(
         *[c for c in readings.columns],
         _int(F.when(F.col("_first"), F.col("_first_gap")).otherwise(F.col("_gap"))).alias("gap_ms"),
-        F.when(F.col("_first"), first_reset).otherwise(F.col("_r") == 1).alias("is_reset"),
-        F.when(F.col("_first"), first_reset | ~F.col("_has_prev")).otherwise(F.col("_r") == 1)
-        .alias("is_burst_start"),
-        _int(F.col("_resets_before") + F.col("_r_first") + F.col("_cum_r")).alias("burst_no"),
+        (F.col("_first") & reset).alias("is_reset"),
+        (F.col("_first") & (reset | ~F.col("_has_prev"))).alias("is_burst_start"),
+        _int(F.col("_resets_before") + reset.cast("long")).alias("burst_no"),
         _int(count).alias("count"),
         _int(elapsed).alias("elapsed_cs"),
         _int(F.when(F.col("_first"), F.col("_inc_first")).otherwise(F.col("_inc"))).alias("inc_cs"),
@@ -143,14 +124,14 @@ def annotate_bursts(readings: DataFrame, gap_ms: int = schemas.RESET_GAP_MS,
 
 
 def sessionize(readings: DataFrame, gap_ms: int = schemas.RESET_GAP_MS,
-               bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+               bucket_ms: int | None = None) -> DataFrame:
     """Mark burst starts: readings columns plus ``gap_ms, is_reset, burst_no``."""
     annotated = annotate_bursts(readings, gap_ms, bucket_ms)
     return annotated.select(*readings.columns, *_BURST_COLUMNS)
 
 
 def recording_stats(readings: DataFrame, gap_ms: int = schemas.RESET_GAP_MS,
-                    bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+                    bucket_ms: int | None = None) -> DataFrame:
     """One running-stats row per keyed reading: count, elapsed_cs and rate."""
     return annotate_bursts(readings, gap_ms, bucket_ms).select(*schemas.STATS_COLUMNS)
 
@@ -161,7 +142,8 @@ def _last_in_order(rows: DataFrame, columns: list[str], key: str = "user_id") ->
     A hot key is folded to one candidate per task before the shuffle, so no
     task ever holds a key's whole history.
     """
-    order_cols = [c for c in schemas.RECORD_ORDER if c in rows.columns]
+    # Copies of a record tie in record order; the fold reaches the last copy with the highest count.
+    order_cols = [c for c in schemas.RECORD_ORDER + ["count"] if c in rows.columns]
     value_cols = [c for c in columns if c != key]
     order_key = F.struct(*[F.col(c) for c in order_cols])
     picked = rows.groupBy(key).agg(F.max_by(F.struct(*value_cols), order_key).alias("_last"))
@@ -208,4 +190,4 @@ def stats_report(stats: DataFrame, compat: bool = True) -> DataFrame:
 
 
 __all__ = ["annotate_bursts", "sessionize", "recording_stats", "latest_stats", "stats_as_of",
-           "stats_report", "keyed", "DEFAULT_BUCKET_MS"]
+           "stats_report", "keyed"]

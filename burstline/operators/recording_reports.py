@@ -16,10 +16,6 @@ from burstline.operators.order_stats import exact_quantile
 BACKLOG_DELAY_MS = 600_000
 
 
-def _record_order() -> Column:
-    return F.struct(*[F.col(c) for c in schemas.RECORD_ORDER])
-
-
 def burst_summary(annotated: DataFrame) -> DataFrame:
     """One row per burst: span, rows, distinct sensors and the final running stats."""
     agg = annotated.groupBy("user_id", "burst_no").agg(
@@ -27,10 +23,11 @@ def burst_summary(annotated: DataFrame) -> DataFrame:
         F.max("arrival_ms").alias("end_ms"),
         F.count(F.lit(1)).cast("long").alias("records"),
         F.countDistinct("sensor").cast("long").alias("sensors"),
-        F.max_by(F.struct("count", "elapsed_cs"), _record_order()).alias("_last"))
+        # Count and elapsed time only grow within a burst, so its last row holds both maxima.
+        F.max("count").alias("final_count"),
+        F.max("elapsed_cs").alias("final_elapsed_cs"))
     return agg.select("user_id", "burst_no", "start_ms", "end_ms", "records", "sensors",
-                      F.col("_last.count").alias("final_count"),
-                      F.col("_last.elapsed_cs").alias("final_elapsed_cs"))
+                      "final_count", "final_elapsed_cs")
 
 
 def idle_periods(annotated: DataFrame) -> DataFrame:

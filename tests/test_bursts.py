@@ -68,7 +68,7 @@ row_strategy = st.tuples(
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(row_strategy, min_size=1, max_size=60), st.sampled_from([1, 999, 5000, 7001, 60_000]))
+@given(st.lists(row_strategy, min_size=1, max_size=60), st.sampled_from([1, 7, 999, 2500, 5000]))
 def test_bucketed_scan_matches_record_fold(spark, rows, bucket_ms):
     data = [(u, 7, "s", [0.5], sensor, arrival, seq, part) for u, arrival, seq, sensor, part in rows]
     # Copies of one record (same sensor, partition and offset) must be identical rows.
