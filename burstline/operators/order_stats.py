@@ -1,12 +1,15 @@
 """Order statistics that stay exact and skew-proof.
 
 ``exact_quantile`` finds, per group, the k-th smallest value with
-``k = ceil(q * n)`` (``q = 0.5`` gives the lower median) by radix selection:
-each pass counts the rows of every group per 16-bit digit of the value
-(a partial aggregation, so a hot group folds map-side), picks the digit that
-holds rank k from at most 65,536 counts per group, and keeps only rows whose
-value starts with the digits chosen so far. Four passes fix a 64-bit value.
-No task ever holds a group's rows, unlike ``percentile_disc``, which buffers
+``k = ceil(q * n)`` (``q = 0.5`` gives the lower median) by radix selection
+on the value's offset from its group minimum. A first aggregation gives each
+group's count, minimum and maximum; the widest offset range fixes how many
+bits remain, split into passes of at most 20 bits. Each pass counts the rows
+of every group per digit (a partial aggregation, so a hot group folds
+map-side), picks the digit that holds rank k from at most 2^20 counts per
+group, and keeps only rows whose offset starts with the digits chosen so far.
+Values spanning a day in milliseconds need two passes; small ranges one. No
+task ever holds a group's rows, unlike ``percentile_disc``, which buffers
 every value of a group in one task.
 
 ``previous_in_order`` gives each row the values of the row before it within a
@@ -16,22 +19,14 @@ leading (numeric) order column so a hot key spreads over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-
-_DIGIT_BITS = 16
-_PASSES = 4
-_SIGN = -(1 << 63)
+import math
 
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-def _order_key(value: Column) -> Column:
-    """Map a signed long to an unsigned-order-preserving long (flip the sign bit)."""
-    return value.cast("long").bitwiseXOR(F.lit(_SIGN).cast("long"))
-
+from burstline.config import checkpoint_dir
 
-def _digit(ukey: Column, level: int) -> Column:
-    shift = 64 - _DIGIT_BITS * (level + 1)
-    return F.shiftrightunsigned(ukey, shift).bitwiseAND(F.lit((1 << _DIGIT_BITS) - 1))
+_MAX_DIGIT_BITS = 20
 
 
 def exact_quantile(df: DataFrame, keys: list[str], value: str, q: float = 0.5,
@@ -40,26 +35,39 @@ def exact_quantile(df: DataFrame, keys: list[str], value: str, q: float = 0.5,
 
     Groups without values are absent. Returns ``keys + [out]``.
     """
-    rows = df.where(F.col(value).isNotNull()).select(*keys, _order_key(F.col(value)).alias("_u"))
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    target = counts.select(*keys, F.greatest(F.ceil(F.col("_n") * F.lit(float(q))), F.lit(1))
-                           .cast("long").alias("_k"),
+    checkpoint_dir(df.sparkSession)
+    # Every pass reads these narrow rows; a checkpoint keeps the upstream plan from running again.
+    rows = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("long").alias("_v")) \
+        .checkpoint(eager=True)
+    groups = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"),
+                                     F.max("_v").alias("_hi"))
+    # Offsets from the group minimum; the widest range bounds the bits to resolve (one number).
+    widest = groups.agg(F.max(F.col("_hi") - F.col("_lo"))).first()[0]
+    if widest is None:
+        return groups.select(*keys, F.lit(None).cast("long").alias(out)).where(F.lit(False))
+    bits = max(1, int(widest).bit_length())
+    passes = math.ceil(bits / _MAX_DIGIT_BITS)
+    digit_bits = math.ceil(bits / passes)
+    target = groups.select(*keys, "_lo",
+                           F.greatest(F.ceil(F.col("_n") * F.lit(float(q))), F.lit(1)).cast("long").alias("_k"),
                            F.lit(0).cast("long").alias("_prefix"))
-    for level in range(_PASSES):
-        shift_kept = 64 - _DIGIT_BITS * level
-        kept = rows.join(target, keys)
+    for level in range(passes):
+        remaining = bits - digit_bits * level
+        width = min(digit_bits, remaining)
+        shift = remaining - width
+        kept = rows.join(target, keys).withColumn("_off", F.col("_v") - F.col("_lo"))
         if level > 0:
-            kept = kept.where(F.shiftrightunsigned(F.col("_u"), shift_kept) == F.col("_prefix"))
-        hist = kept.groupBy(*keys, "_k", "_prefix", _digit(F.col("_u"), level).alias("_d")).agg(
-            F.count(F.lit(1)).alias("_c"))
+            kept = kept.where(F.shiftright(F.col("_off"), remaining) == F.col("_prefix"))
+        digit = F.shiftright(F.col("_off"), shift).bitwiseAND(F.lit((1 << width) - 1))
+        hist = kept.groupBy(*keys, "_lo", "_k", "_prefix", digit.alias("_d")).agg(F.count(F.lit(1)).alias("_c"))
         w = Window.partitionBy(*keys).orderBy("_d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         hist = hist.withColumn("_cum", F.sum("_c").over(w))
         chosen = hist.where((F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_c") < F.col("_k")))
         target = chosen.select(
-            *keys,
+            *keys, "_lo",
             (F.col("_k") - (F.col("_cum") - F.col("_c"))).alias("_k"),
-            F.shiftleft(F.col("_prefix"), _DIGIT_BITS).bitwiseOR(F.col("_d")).alias("_prefix"))
-    return target.select(*keys, F.col("_prefix").bitwiseXOR(F.lit(_SIGN).cast("long")).alias(out))
+            F.shiftleft(F.col("_prefix"), width).bitwiseOR(F.col("_d")).alias("_prefix"))
+    return target.select(*keys, (F.col("_lo") + F.col("_prefix")).alias(out))
 
 
 def previous_in_order(df: DataFrame, keys: list[str], order: list[str], columns: list[str],

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from burstline import schemas
+from burstline.config import checkpoint_dir
 from burstline.operators.order_stats import exact_quantile
 
 BACKLOG_DELAY_MS = 600_000
@@ -86,6 +87,9 @@ def clock_skew_by_user(annotated: DataFrame) -> DataFrame:
     The backlog bursts are few and small next to the readings; the anti join
     lets adaptive execution broadcast them when their measured size allows.
     """
+    checkpoint_dir(annotated.sparkSession)
+    # Both branches read the same four columns; a checkpoint runs the burst scan once.
+    annotated = annotated.select("user_id", "burst_no", "time_ms", "arrival_ms").checkpoint(eager=True)
     backlog = backlog_bursts(annotated).select("user_id", "burst_no")
     rows = (annotated.where(F.col("time_ms") >= F.lit(schemas.MIN_VALID_TIME_MS))
             .join(backlog, ["user_id", "burst_no"], "left_anti")
