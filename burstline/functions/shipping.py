@@ -1,9 +1,10 @@
 """Make the package importable in Python workers.
 
 Python operators (pandas UDFs, grouped state) pickle functions by module
-path, so workers must be able to import ``burstline``. Sessions started with
-the package on the workers' path need nothing; otherwise the package is
-zipped once per Spark context and shipped with ``addPyFile``.
+path, so workers must be able to import ``burstline``. On a cluster, ship the
+package with the application (``spark-submit --py-files`` or an installed
+wheel). A local session, whose workers share the driver's machine, gets the
+package zipped once per Spark context and added with ``addPyFile``.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ _SHIPPED: set[str] = set()
 def ship_package(spark) -> None:
     sc = spark.sparkContext
     token = sc.applicationId
-    if token in _SHIPPED:
+    if token in _SHIPPED or not sc.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     folder = tempfile.mkdtemp(prefix="burstline-pyfiles-")
