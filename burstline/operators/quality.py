@@ -172,3 +172,21 @@ def top_users_by_volume(readings: DataFrame, top: int = 10) -> DataFrame:
     rank = F.row_number().over(Window.orderBy(F.col("rows").desc(), F.col("user_id").asc()))
     return best.select(rank.cast("int").alias("rank"), "user_id", "rows",
                        (F.col("rows") / total.scalar()).alias("share"))
+
+
+def device_clock_gaps(readings: DataFrame, gap_ms: int = schemas.RESET_GAP_MS, bucket_ms: int = 60_000) -> DataFrame:
+    """Silences of the device clock within an app session: consecutive readings ``gap_ms`` or more apart.
+
+    Readings of a session are ordered by device time (ties by record order),
+    over valid clocks and non-empty session ids. Unlike arrival gaps, these
+    show the phone pausing its sensors rather than the network delaying them.
+    """
+    order = ["time_ms"] + schemas.RECORD_ORDER
+    rows = keyed(readings).where(~_bad_clock() & (F.col("session_id") != "")).select(
+        "user_id", "session_id", "time_ms", *schemas.RECORD_ORDER)
+    ordered = previous_in_order(rows, ["user_id", "session_id"], order, ["time_ms"], bucket_width=bucket_ms)
+    gaps = ordered.where(F.col("time_ms") - F.col("prev_time_ms") >= F.lit(int(gap_ms)))
+    return gaps.select("user_id", "session_id", F.col("prev_time_ms").alias("gap_start_ms"),
+                       F.col("time_ms").alias("gap_end_ms"),
+                       (F.col("time_ms") - F.col("prev_time_ms")).alias("gap_ms"),
+                       F.col("sensor").alias("resumed_sensor"))

@@ -124,3 +124,8 @@ def approx_heavy_users(spark: SparkSession, folder: str) -> DataFrame:
 def reading_sample(spark: SparkSession, folder: str, fraction: float = 0.01) -> DataFrame:
     """A uniform random sample of merged readings."""
     return approx.reading_sample(merged_readings(spark, folder), fraction)
+
+
+def device_clock_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Device-clock silences of 5 s or more within app sessions."""
+    return quality.device_clock_gaps(merged_readings(spark, folder))
