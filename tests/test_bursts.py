@@ -1,8 +1,6 @@
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from burstline.functions.display import format_rate
 from burstline.operators import bursts
 from tests import brute
 from tests.conftest import readings_df
