@@ -1,0 +1,52 @@
+"""The whole service in one call: four feeds in, four outputs out, batch or streaming.
+
+The merged feed fans out to the stats and the roster; the linear-acceleration
+feed also feeds the rounded output. In batch the merged feed is written once
+and the other outputs read it back; streaming starts one query per output,
+each with its own checkpoint under ``<sinks>/_checkpoints``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from burstline import schemas
+from burstline.operators import bursts, roster, rounding
+from burstline.operators.merge import merge_sensors
+from burstline.sources.feeds import read_sensor
+from burstline.sources.sinks import publish, write_output
+from burstline.streaming import roster as stream_roster
+from burstline.streaming import stats as stream_stats
+
+
+def sensor_pipeline(spark: SparkSession, sources: str, sinks: str, streaming: bool = False, fmt: str = "parquet"):
+    """Run the service from the feeds under ``sources`` into the outputs under ``sinks``.
+
+    Returns the four stored outputs (batch) or the four started queries (streaming), by output name.
+    """
+    def feeds():
+        return {s: read_sensor(spark, sources, s, streaming=streaming, fmt=fmt) for s in schemas.SENSORS}
+
+    if not streaming:
+        merged = publish(merge_sensors(feeds()), f"{sinks}/all-sensors", partition_by=["sensor"])
+        lin = merged.where(F.col("sensor") == "linear_acceleration")
+        return {
+            "all-sensors": merged,
+            "stats": publish(bursts.stats_report(bursts.recording_stats(merged)), f"{sinks}/stats"),
+            "user-ids": publish(roster.user_roster(merged), f"{sinks}/user-ids"),
+            "linear_acceleration_rounded": publish(rounding.round_readings(lin),
+                                                   f"{sinks}/linear_acceleration_rounded"),
+        }
+    checkpoints = f"{sinks}/_checkpoints"
+    return {
+        "all-sensors": write_output(merge_sensors(feeds()), f"{sinks}/all-sensors", f"{checkpoints}/all-sensors",
+                                    partition_by=["sensor"]),
+        "stats": write_output(bursts.stats_report(stream_stats.stream_recording_stats(merge_sensors(feeds()))),
+                              f"{sinks}/stats", f"{checkpoints}/stats"),
+        "user-ids": stream_roster.stream_user_roster(merge_sensors(feeds()), f"{sinks}/user-ids",
+                                                     f"{checkpoints}/user-ids"),
+        "linear_acceleration_rounded": write_output(
+            rounding.round_readings(read_sensor(spark, sources, "linear_acceleration", streaming=True, fmt=fmt)),
+            f"{sinks}/linear_acceleration_rounded", f"{checkpoints}/linear_acceleration_rounded"),
+    }

@@ -80,3 +80,25 @@ def stream_feeds(spark: SparkSession, folder: str, sensors=schemas.SENSORS,
                  max_files_per_trigger: int | None = None) -> dict[str, DataFrame]:
     """Read several feeds as streams, keyed by sensor name."""
     return {sensor: stream_feed(spark, folder, sensor, max_files_per_trigger) for sensor in sensors}
+
+
+def read_sensor(spark: SparkSession, source: str, sensor: str, streaming: bool = False, fmt: str = "parquet",
+                options: dict[str, str] | None = None) -> DataFrame:
+    """Subscribe to one sensor feed, as a table or a stream.
+
+    ``fmt`` is ``parquet`` or ``json`` for stored feeds (``source`` is the
+    folder holding ``<sensor>.parquet`` or ``<sensor>/``), or ``kafka`` for a
+    live topic (``source`` is the bootstrap servers; the topic is the sensor
+    name). Kafka records come back raw (``key, value, topic, partition,
+    offset, timestamp, timestampType``), to be decoded with
+    :func:`burstline.operators.messages.decode_readings`.
+    """
+    if fmt == "kafka":
+        reader = spark.readStream if streaming else spark.read
+        reader = reader.format("kafka").option("kafka.bootstrap.servers", source).option("subscribe", sensor)
+        for key, value in (options or {}).items():
+            reader = reader.option(key, value)
+        return reader.load()
+    if streaming:
+        return stream_table(spark, source, sensor, schemas.FEED, fmt=fmt)
+    return read_table(spark, source, sensor, schemas.FEED, fmt)

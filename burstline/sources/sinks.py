@@ -48,3 +48,27 @@ def start_stream(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet"
 def read_sink(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
     """Read what a stream has committed to a file sink."""
     return spark.read.schema(schema).format(fmt).load(path)
+
+
+def write_output(df: DataFrame, sink: str, checkpoint: str | None = None, fmt: str = "parquet",
+                 partition_by: list[str] | None = None, available_now: bool = True):
+    """Publish a result to a named destination.
+
+    A batch frame is written (a rerun replaces it) and nothing is returned; a
+    streaming frame starts an append-mode query with its own checkpoint, which
+    is returned. ``fmt`` may be ``parquet``, ``json`` or, for streams, ``kafka``
+    (then ``sink`` is ``servers/topic`` and ``df`` holds ``key`` and ``value``).
+    """
+    if not df.isStreaming:
+        write_table(df, sink, partition_by, fmt)
+        return None
+    if checkpoint is None:
+        raise ValueError("a streaming output needs a checkpoint folder")
+    if fmt == "kafka":
+        servers, topic = sink.rsplit("/", 1)
+        writer = (df.writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
+                  .option("topic", topic).option("checkpointLocation", checkpoint))
+        if available_now:
+            writer = writer.trigger(availableNow=True)
+        return writer.start()
+    return start_stream(df, sink, checkpoint, fmt=fmt, partition_by=partition_by, available_now=available_now)
