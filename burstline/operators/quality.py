@@ -107,10 +107,13 @@ def user_id_variants(readings: DataFrame) -> DataFrame:
 
 def sampling_rate_by_sensor(readings: DataFrame, bucket_ms: int = 60_000) -> DataFrame:
     """Per user and sensor: the lower median of positive device-clock steps within a session, as Hz."""
-    rows = keyed(readings).select("user_id", "sensor", "session_id", "time_ms", "arrival_ms", "seq",
-                                  "kafka_partition")
-    ordered = previous_in_order(rows, ["user_id", "sensor", "session_id"],
-                                ["time_ms", "arrival_ms", "seq", "kafka_partition"], ["time_ms"],
+    rows = keyed(readings).select("user_id", "sensor", "session_id", "time_ms")
+    # Equal device times only add zero steps, so consecutive distinct times give every positive
+    # step; folding to distinct times first also caps a bucket at one row per millisecond, even
+    # when a broken clock sends many readings at time 0.
+    times = rows.where(F.col("time_ms").isNotNull()).groupBy("user_id", "sensor", "session_id", "time_ms").agg(
+        F.lit(1).alias("_one"))
+    ordered = previous_in_order(times, ["user_id", "sensor", "session_id"], ["time_ms"], ["time_ms"],
                                 bucket_width=bucket_ms)
     steps = ordered.withColumn("step", F.col("time_ms") - F.col("prev_time_ms")).where(F.col("step") > 0)
     counts = rows.groupBy("user_id", "sensor").agg(F.count(F.lit(1)).cast("long").alias("rows"))
@@ -180,10 +183,14 @@ def device_clock_gaps(readings: DataFrame, gap_ms: int = schemas.RESET_GAP_MS, b
     over valid clocks and non-empty session ids. Unlike arrival gaps, these
     show the phone pausing its sensors rather than the network delaying them.
     """
-    order = ["time_ms"] + schemas.RECORD_ORDER
-    rows = keyed(readings).where(~_bad_clock() & (F.col("session_id") != "")).select(
-        "user_id", "session_id", "time_ms", *schemas.RECORD_ORDER)
-    ordered = previous_in_order(rows, ["user_id", "session_id"], order, ["time_ms"], bucket_width=bucket_ms)
+    rows = keyed(readings).where(~_bad_clock() & (F.col("session_id") != ""))
+    # Gaps lie between consecutive distinct device times; keep the first row of each time (record
+    # order) for the sensor that resumed. The fold caps a bucket at one row per millisecond.
+    firsts = rows.groupBy("user_id", "session_id", "time_ms").agg(
+        F.min(F.struct(*[F.col(c) for c in schemas.RECORD_ORDER])).alias("_f"))
+    firsts = firsts.select("user_id", "session_id", "time_ms", F.col("_f.sensor").alias("sensor"))
+    ordered = previous_in_order(firsts, ["user_id", "session_id"], ["time_ms"], ["time_ms"],
+                                bucket_width=bucket_ms)
     gaps = ordered.where(F.col("time_ms") - F.col("prev_time_ms") >= F.lit(int(gap_ms)))
     return gaps.select("user_id", "session_id", F.col("prev_time_ms").alias("gap_start_ms"),
                        F.col("time_ms").alias("gap_end_ms"),
