@@ -10,6 +10,8 @@ same data as numbers or as of a point in time.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,12 +79,14 @@ def backfill_all_outputs(spark: SparkSession, folder: str, out: str | None = Non
     root = out or job_dir(spark, "backfill", folder)
     merged = publish(all_sensors(merged_readings(spark, folder)), f"{root}/all-sensors",
                      partition_by=["sensor"])
-    stats = publish(stats_records(merged), f"{root}/stats")
-    ids = publish(user_ids(merged), f"{root}/user-ids")
     lin = merged.where(F.col("sensor") == "linear_acceleration")
-    rounded_rows = publish(rounded(lin), f"{root}/linear_acceleration_rounded")
-    counts = [("all-sensors", merged), ("stats", stats), ("user-ids", ids),
-              ("linear_acceleration_rounded", rounded_rows)]
+    # The three downstream outputs only read the stored merged feed, so they run as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        stats = pool.submit(publish, stats_records(merged), f"{root}/stats")
+        ids = pool.submit(publish, user_ids(merged), f"{root}/user-ids")
+        rounded_rows = pool.submit(publish, rounded(lin), f"{root}/linear_acceleration_rounded")
+        counts = [("all-sensors", merged), ("stats", stats.result()), ("user-ids", ids.result()),
+                  ("linear_acceleration_rounded", rounded_rows.result())]
     result = None
     for name, df in counts:
         row = df.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
