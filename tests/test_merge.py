@@ -15,7 +15,7 @@ def _feed(spark, rows, with_session=True):
     return spark.createDataFrame(rows, ddl)
 
 
-def test_fixture_f4_merge(spark):
+def test_merge_tags_and_conforms(spark):
     import datetime as dt
     ts = dt.datetime(2026, 3, 2, 12, 0, 0, 123000)
     lin = _feed(spark, [("u1", 1, "s1", [0.1, 0.2, 0.3], 0, 5, ts), ("u1", 1, "s1", [0.1, 0.2, 0.3], 0, 5, ts)])
