@@ -22,7 +22,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     """Create (or reuse) a session with the settings the operators assume.
 
     UTC session zone, adaptive execution with skew-join splitting, Arrow for
-    Python exchange, and no web UI.
+    Python exchange, RocksDB for streaming state, checkpoint files removed once
+    unreferenced, and no web UI.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -35,6 +36,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
