@@ -92,7 +92,12 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
 
     The same job over the same input always lands in the same place, so a rerun
     replaces its own output (batch) or resumes from its own checkpoint
-    (streaming) and never mixes inputs.
+    (streaming) and never mixes inputs. The package version is part of the key,
+    so a release that changes an output's shape or a stream's state starts from
+    a clean folder instead of resuming incompatible state.
     """
-    digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    from burstline import __version__
+
+    key = f"{source.rstrip('/')}|{__version__}"
+    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
     return f"{output_root(spark)}/{job}/{digest}"
