@@ -88,3 +88,14 @@ def test_stats_as_of(spark):
     df = readings_df(spark, recording_rows())
     got = {r.user_id: (r.seq, r.idle_ms) for r in bursts.stats_as_of(bursts.annotate_bursts(df), BASE + 6500).collect()}
     assert got == {"u1": (6, 477), "u2": (4, 6000)}
+
+
+def test_stats_do_not_depend_on_input_partitioning(spark, data_dir):
+    from burstline.plans.common import merged_readings
+
+    merged = merged_readings(spark, f"{data_dir}/sf0.001")
+    results = []
+    for parts in (1, 3, 11):
+        stats = bursts.recording_stats(merged.repartition(parts))
+        results.append(sorted(tuple(r) for r in stats.collect()))
+    assert results[0] == results[1] == results[2]
