@@ -17,6 +17,24 @@ from pyspark.sql import SparkSession
 OUTPUT_DIR_CONF = "spark.burstline.outputDir"
 
 
+# Settings for large runs (hundreds of executors, tens of TB). The shuffle starts wide and adaptive
+# execution coalesces it to ~256 MB partitions; input splits match; skewed join partitions are split;
+# stream state lives in RocksDB. Pass them as ``extra`` to build_session or set them at submit time.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "burstline",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the operators assume.
