@@ -3,6 +3,7 @@
 from burstline.sources.feeds import (
     read_feed,
     read_feeds,
+    read_sensor,
     read_table,
     stream_feed,
     stream_feeds,
@@ -10,4 +11,4 @@ from burstline.sources.feeds import (
     table_path,
 )
 
-__all__ = ["read_feed", "read_feeds", "read_table", "stream_feed", "stream_feeds", "stream_table", "table_path"]
+__all__ = ["read_feed", "read_feeds", "read_sensor", "read_table", "stream_feed", "stream_feeds", "stream_table", "table_path"]
