@@ -14,19 +14,33 @@ from pyspark.sql import functions as F
 from burstline import schemas
 from burstline.operators import bursts, roster, rounding
 from burstline.operators.merge import merge_sensors
+from burstline.operators.messages import decode_readings
 from burstline.sources.feeds import read_sensor
 from burstline.sources.sinks import publish, write_output
 from burstline.streaming import roster as stream_roster
 from burstline.streaming import stats as stream_stats
 
 
-def sensor_pipeline(spark: SparkSession, sources: str, sinks: str, streaming: bool = False, fmt: str = "parquet"):
+def sensor_pipeline(spark: SparkSession, sources: str, sinks: str, streaming: bool = False, fmt: str = "parquet",
+                    registry: list[dict] | None = None):
     """Run the service from the feeds under ``sources`` into the outputs under ``sinks``.
 
-    Returns the four stored outputs (batch) or the four started queries (streaming), by output name.
+    ``fmt`` is ``parquet`` or ``json`` for stored feeds, or ``kafka`` for topics (``sources`` is
+    then the bootstrap servers and ``registry`` the schema registry rows; messages that cannot
+    be decoded are left out). Outputs are file tables. Returns the four stored outputs (batch)
+    or the four started queries (streaming), by output name.
     """
+    if fmt == "kafka" and registry is None:
+        raise ValueError("Kafka input needs the schema registry rows to decode messages")
+
+    def feed(sensor: str):
+        df = read_sensor(spark, sources, sensor, streaming=streaming, fmt=fmt)
+        if fmt == "kafka":
+            df = decode_readings(df, registry).where(F.col("error").isNull()).drop("error")
+        return df
+
     def feeds():
-        return {s: read_sensor(spark, sources, s, streaming=streaming, fmt=fmt) for s in schemas.SENSORS}
+        return {s: feed(s) for s in schemas.SENSORS}
 
     if not streaming:
         merged = publish(merge_sensors(feeds()), f"{sinks}/all-sensors", partition_by=["sensor"])
@@ -47,6 +61,6 @@ def sensor_pipeline(spark: SparkSession, sources: str, sinks: str, streaming: bo
         "user-ids": stream_roster.stream_user_roster(merge_sensors(feeds()), f"{sinks}/user-ids",
                                                      f"{checkpoints}/user-ids"),
         "linear_acceleration_rounded": write_output(
-            rounding.round_readings(read_sensor(spark, sources, "linear_acceleration", streaming=True, fmt=fmt)),
+            rounding.round_readings(feed("linear_acceleration")),
             f"{sinks}/linear_acceleration_rounded", f"{checkpoints}/linear_acceleration_rounded"),
     }
