@@ -121,3 +121,16 @@ def test_roster_messages_use_long_key(spark, data_dir):
     assert key_schema == '"long"'
     assert all(r.key == avro.frame(key_id, b"\x00") for r in out)
     assert len(out) == service.user_ids_job(spark, folder).count()
+
+
+def test_transitions_count_consecutive_segments(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    segments = activity.activity_segments(spark, folder).collect()
+    transitions = activity.activity_transitions(spark, folder).collect()
+    per_user = Counter(s.user_id for s in segments)
+    counted = Counter()
+    for t in transitions:
+        counted[t.user_id] += t.transitions
+    assert counted == per_user
+    firsts = Counter(t.user_id for t in transitions if t.from_activity is None for _ in range(t.transitions))
+    assert all(v == 1 for v in firsts.values()) and set(firsts) == set(per_user)
