@@ -134,3 +134,15 @@ def test_transitions_count_consecutive_segments(spark, data_dir):
     assert counted == per_user
     firsts = Counter(t.user_id for t in transitions if t.from_activity is None for _ in range(t.transitions))
     assert all(v == 1 for v in firsts.values()) and set(firsts) == set(per_user)
+
+
+def test_label_agreement_rows_follow_reports(spark, data_dir):
+    from burstline.operators.activity import clean_labels
+
+    folder = f"{data_dir}/sf0.1"
+    rows = activity.session_label_agreement(spark, folder).collect()
+    labels = {r.label_id: r for r in clean_labels(read_table(spark, folder, "activity_labels")).collect()}
+    assert rows and all(r.label_id in labels for r in rows)
+    assert len({r.label_id for r in rows}) == len(rows)
+    assert all(r.agrees == (r.reported_activity == r.model_activity) for r in rows)
+    assert sum(r.agrees for r in rows) / len(rows) >= 0.7
