@@ -2,7 +2,7 @@ import tempfile
 
 from burstline import schemas
 from burstline.operators.messages import decode_readings
-from burstline.plans.pipeline import sensor_pipeline
+from burstline.plans.flow import sensor_pipeline
 from burstline.sources.feeds import read_sensor
 from burstline.sources.sinks import write_output
 
