@@ -48,40 +48,33 @@ def writer_schema_usage(spark: SparkSession, folder: str) -> DataFrame:
                                         read_table(spark, folder, "avro_schemas"))
 
 
-def _export(spark: SparkSession, folder: str, df: DataFrame, topic: str, key_col: str,
-            columns: dict[str, str], out: str | None, job: str) -> DataFrame:
-    encoded = messages.encode_messages(df, _registry(spark, folder), topic, F.col(key_col), columns)
+def _export(spark: SparkSession, folder: str, df: DataFrame, output: str, out: str | None, job: str) -> DataFrame:
+    encoded = messages.encode_published(df, output, _registry(spark, folder))
     path = out or job_dir(spark, job, folder)
-    stored = publish(encoded.withColumn("topic", F.lit(topic)), path)
+    stored = publish(encoded.withColumn("topic", F.lit(output)), path)
     return stored.drop("topic")
 
 
 def export_stats_messages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Stats records as framed Avro messages keyed by user id, for the stats topic."""
     stats = service.stats_records(merged_readings(spark, folder))
-    cols = {"count": "count", "time": "clock", "timeSumSec": "time_sum_sec",
-            "countPerSecond": "count_per_second", "sessionId": "session_id"}
-    return _export(spark, folder, stats, "stats", "user_id", cols, out, "export-stats")
+    return _export(spark, folder, stats, "stats", out, "export-stats")
 
 
 def export_user_ids_messages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Roster snapshots as framed Avro messages under the constant long key 0."""
-    snaps = service.user_ids(merged_readings(spark, folder)).withColumn("_key", F.lit(0).cast("long"))
-    return _export(spark, folder, snaps, "user-ids", "_key", {"time": "time_ms", "ids": "ids"}, out,
-                   "export-user-ids")
+    snaps = service.user_ids(merged_readings(spark, folder))
+    return _export(spark, folder, snaps, "user-ids", out, "export-user-ids")
 
 
 def export_rounded_messages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Rounded linear-acceleration records as framed Avro messages keyed by user id."""
-    rounded = service.rounded(feed(spark, folder, "linear_acceleration")).where(F.col("user_id").isNotNull())
-    cols = {"time": "time_ms", "sessionId": "session_id", "values": "readings"}
-    return _export(spark, folder, rounded, "linear_acceleration_rounded", "user_id", cols, out,
-                   "export-rounded")
+    rounded = service.rounded(feed(spark, folder, "linear_acceleration"))
+    return _export(spark, folder, rounded, "linear_acceleration_rounded", out, "export-rounded")
 
 
 def export_all_sensors_messages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The merged feed as framed Avro sensor records keyed by user id, with the sensor for routing."""
-    merged = merged_readings(spark, folder).where(F.col("user_id").isNotNull())
-    cols = {"time": "time_ms", "sessionId": "session_id", "values": "readings"}
-    stored = _export(spark, folder, merged, "all-sensors", "user_id", cols, out, "export-all-sensors")
+    merged = merged_readings(spark, folder)
+    stored = _export(spark, folder, merged, "all-sensors", out, "export-all-sensors")
     return stored.select("sensor", "key", "value")
