@@ -57,3 +57,11 @@ def test_sensor_pipeline_batch_and_stream_agree(spark, data_dir):
         "linear_acceleration_rounded": spark.read.parquet(f"{out}/stream/linear_acceleration_rounded").count(),
     }
     assert stream_counts == {name: df.count() for name, df in batch.items()}
+
+
+def test_command_line_runs_a_job(spark, data_dir, capsys):
+    from burstline.__main__ import jobs, main
+
+    assert "recording_stats" in jobs() and "sensor_pipeline" not in jobs()
+    main(["quantized_readings", f"{data_dir}/sf0.001", "--master", "local[2]"])
+    assert "quantized_readings: " in capsys.readouterr().out
