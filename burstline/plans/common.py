@@ -15,4 +15,5 @@ def merged_readings(spark: SparkSession, folder: str, sensors=schemas.SENSORS) -
 
 
 def feed(spark: SparkSession, folder: str, sensor: str) -> DataFrame:
+    """One stored feed as decoded topic records (kafka columns kept)."""
     return read_feed(spark, folder, sensor)

@@ -11,4 +11,5 @@ from burstline.sources.feeds import (
     table_path,
 )
 
-__all__ = ["read_feed", "read_feeds", "read_sensor", "read_table", "stream_feed", "stream_feeds", "stream_table", "table_path"]
+__all__ = ["read_feed", "read_feeds", "read_sensor", "read_table", "stream_feed", "stream_feeds", "stream_table",
+           "table_path"]

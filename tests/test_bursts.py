@@ -17,7 +17,8 @@ RECORDING_EXPECTED = {1: (1, "01:05:09:007", "000.00", "21474836.00"), 2: (2, "0
 
 
 def recording_rows(device_time=True):
-    return [(u, (BASE + o) if device_time else 0, s, [1.0], "accelerometer", BASE + o, q, 0) for q, u, o, s in RECORDING]
+    return [(u, (BASE + o) if device_time else 0, s, [1.0], "accelerometer", BASE + o, q, 0)
+            for q, u, o, s in RECORDING]
 
 
 def test_worked_recording_text_records(spark):
