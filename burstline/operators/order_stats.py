@@ -85,8 +85,12 @@ def previous_in_order(df: DataFrame, keys: list[str], order: list[str], columns:
     for c in columns:
         rows = rows.withColumn(f"_lag_{c}", F.lag(c).over(w))
     rows = rows.withColumn("_is_first", F.row_number().over(w) == 1)
-    last = rows.groupBy(*keys, "_b").agg(
-        F.max_by(F.struct(*[F.col(c) for c in columns]), F.struct(*[F.col(c) for c in order])).alias("_last"))
+    if set(columns) == {lead}:
+        # The last row's leading order value is the bucket's maximum: a hash aggregate suffices.
+        last = rows.groupBy(*keys, "_b").agg(F.struct(F.max(lead).alias(lead)).alias("_last"))
+    else:
+        last = rows.groupBy(*keys, "_b").agg(
+            F.max_by(F.struct(*[F.col(c) for c in columns]), F.struct(*[F.col(c) for c in order])).alias("_last"))
     by_key = Window.partitionBy(*keys).orderBy("_b")
     carry = last.select(*keys, "_b", F.lag("_last").over(by_key).alias("_carry"))
     joined = rows.join(carry, keys + ["_b"])
