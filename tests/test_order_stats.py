@@ -16,6 +16,14 @@ def test_exact_quantile_matches_sorting(spark):
             assert got[g] == vals[max(1, math.ceil(q * len(vals))) - 1]
 
 
+def test_exact_quantile_over_the_full_long_range(spark):
+    extremes = [-(2**63), -(2**63) + 1, -5, 0, 7, 2**62, 2**63 - 1]
+    df = spark.createDataFrame([("g", v) for v in extremes], "g string, v long")
+    for q in (0.1, 0.5, 0.9, 1.0):
+        got = exact_quantile(df, ["g"], "v", q).first().quantile
+        assert got == sorted(extremes)[max(1, math.ceil(q * len(extremes))) - 1]
+
+
 def test_previous_in_order_across_buckets(spark):
     rng = random.Random(4)
     times = sorted(rng.randint(0, 100_000) for _ in range(500))
