@@ -35,49 +35,61 @@ def exact_quantile(df: DataFrame, keys: list[str], value: str, q: float = 0.5,
                    out: str = "quantile") -> DataFrame:
     """Per group of ``keys``: the k-th smallest non-NULL ``value`` (a long), ``k = ceil(q * n)``.
 
-    Groups without values are absent. Returns ``keys + [out]``. Values are mapped to unsigned order
-    by flipping the sign bit; a group's values share the high bits common to its minimum and
-    maximum, so only the remaining low bits are resolved, with shifts and masks (no arithmetic
-    that could overflow).
+    Groups without values are absent. Returns ``keys + [out]``. Digits are taken from each value's
+    offset above its group minimum; when some group spans more than a long can hold, from the
+    sign-flipped value instead (unsigned order), below the high bits its bounds share.
     """
     checkpoint_dir(df.sparkSession)
     sign = F.lit(_SIGN).cast("long")
     # Every pass reads these narrow rows; a checkpoint keeps the upstream plan from running again.
-    rows = df.where(F.col(value).isNotNull()).select(
-        *keys, F.col(value).cast("long").bitwiseXOR(sign).alias("_u")).checkpoint(eager=True)
-    groups = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        # Sign-flipped values order like the signed ones, so min/max of the originals bound the group.
-        F.min(F.col("_u").bitwiseXOR(sign)).bitwiseXOR(sign).alias("_ulo"),
-        F.max(F.col("_u").bitwiseXOR(sign)).bitwiseXOR(sign).alias("_uhi"))
-    # Bits below the common prefix of each group's bounds; the widest group sets the passes (one number).
-    widest = groups.agg(F.max(F.length(F.bin(F.col("_ulo").bitwiseXOR(F.col("_uhi")))))).first()[0]
+    rows = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("long").alias("_v")) \
+        .checkpoint(eager=True)
+    groups = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"),
+                                     F.max("_v").alias("_hi"))
+    # Exact range of the widest group (decimal, so it cannot overflow): one number.
+    span = F.col("_hi").cast("decimal(20,0)") - F.col("_lo").cast("decimal(20,0)")
+    widest = groups.agg(F.max(span)).first()[0]
     if widest is None:
         return groups.select(*keys, F.lit(None).cast("long").alias(out)).where(F.lit(False))
-    bits = max(1, int(widest))
+    if widest < (1 << 63):
+        # Offsets above the group minimum fit a long: resolve only the bits the widest range needs.
+        bits = max(1, int(widest).bit_length())
+        key = F.col("_v") - F.col("_lo")
+        start = F.lit(0).cast("long")
+
+        def finish(prefix):
+            return F.col("_lo") + prefix
+    else:
+        # Sign-flipped values order as unsigned; a group's values share the high bits of its bounds.
+        ulo, uhi = F.col("_lo").bitwiseXOR(sign), F.col("_hi").bitwiseXOR(sign)
+        bits = max(1, int(groups.agg(F.max(F.length(F.bin(ulo.bitwiseXOR(uhi))))).first()[0]))
+        key = F.col("_v").bitwiseXOR(sign)
+        start = F.lit(0).cast("long") if bits >= 64 else F.shiftrightunsigned(ulo, bits)
+
+        def finish(prefix):
+            return prefix.bitwiseXOR(sign)
     passes = math.ceil(bits / _MAX_DIGIT_BITS)
     digit_bits = math.ceil(bits / passes)
-    shared = F.lit(0).cast("long") if bits >= 64 else F.shiftrightunsigned(F.col("_ulo"), bits)
-    target = groups.select(*keys,
+    target = groups.select(*keys, "_lo",
                            F.greatest(F.ceil(F.col("_n") * F.lit(float(q))), F.lit(1)).cast("long").alias("_k"),
-                           shared.alias("_prefix"))
+                           start.alias("_prefix"))
     for level in range(passes):
         remaining = bits - digit_bits * level
         width = min(digit_bits, remaining)
         shift = remaining - width
-        kept = rows.join(target, keys)
+        kept = rows.join(target, keys).withColumn("_key", key)
         if level > 0:
-            kept = kept.where(F.shiftrightunsigned(F.col("_u"), remaining) == F.col("_prefix"))
-        digit = F.shiftrightunsigned(F.col("_u"), shift).bitwiseAND(F.lit((1 << width) - 1))
-        hist = kept.groupBy(*keys, "_k", "_prefix", digit.alias("_d")).agg(F.count(F.lit(1)).alias("_c"))
+            kept = kept.where(F.shiftrightunsigned(F.col("_key"), remaining) == F.col("_prefix"))
+        digit = F.shiftrightunsigned(F.col("_key"), shift).bitwiseAND(F.lit((1 << width) - 1))
+        hist = kept.groupBy(*keys, "_lo", "_k", "_prefix", digit.alias("_d")).agg(F.count(F.lit(1)).alias("_c"))
         w = Window.partitionBy(*keys).orderBy("_d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         hist = hist.withColumn("_cum", F.sum("_c").over(w))
         chosen = hist.where((F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_c") < F.col("_k")))
         target = chosen.select(
-            *keys,
+            *keys, "_lo",
             (F.col("_k") - (F.col("_cum") - F.col("_c"))).alias("_k"),
             F.shiftleft(F.col("_prefix"), width).bitwiseOR(F.col("_d")).alias("_prefix"))
-    return target.select(*keys, F.col("_prefix").bitwiseXOR(sign).alias(out))
+    return target.select(*keys, finish(F.col("_prefix")).alias(out))
 
 
 def previous_in_order(df: DataFrame, keys: list[str], order: list[str], columns: list[str],
