@@ -17,7 +17,6 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from burstline.config import checkpoint_dir
 from burstline.llm.text_arrays import SpanHashes, sliding_min
 
 FILTER_BITS = 27
@@ -69,6 +68,23 @@ def count_places(hashes: np.ndarray, prefixes: np.ndarray | None = None) -> pa.R
 PLACES = "gram long, places long, prefix long"
 
 
+def hash_bitmap(table: DataFrame, column: str, bits: int = FILTER_BITS) -> Broadcast:
+    """A broadcast bitmap of 2**bits slots with those of the column's 64-bit hashes set."""
+    slot = F.col(column).bitwiseAND((1 << bits) - 1) + 1
+    pages = table.groupBy(F.bitmap_bucket_number(slot).alias("page")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("slots"))
+    bitmap = np.zeros(max(1 << (bits - 3), 4096), dtype=np.uint8)
+    for page, slots in pages.toLocalIterator():  # at most 2**bits bits in all
+        bitmap[(page - 1) * 4096: page * 4096] = np.frombuffer(slots, dtype=np.uint8)
+    return table.sparkSession.sparkContext.broadcast(bitmap)
+
+
+def in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash's slot is set: true for every hash put in, and for few others."""
+    slot = (hashes & np.uint64(8 * len(bitmap) - 1)).astype(np.int64)
+    return (bitmap[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0
+
+
 @dataclass
 class Repeated:
     """Grams that are minimisers at two places or more. ``table`` holds them with their counts."""
@@ -77,31 +93,19 @@ class Repeated:
     bitmap: Broadcast
     hot: Broadcast
 
-    @staticmethod
-    def has(bitmap: np.ndarray, grams: np.ndarray) -> np.ndarray:
-        slot = (grams & np.uint64(8 * len(bitmap) - 1)).astype(np.int64)
-        return (bitmap[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0
-
 
 def repeated_minimisers(documents: DataFrame, places: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                         filter_bits: int = FILTER_BITS) -> Repeated:
     """Count minimiser places over all ``documents`` and keep those that recur."""
-    spark = documents.sparkSession
-    checkpoint_dir(spark)
     counted = documents.mapInArrow(places, PLACES).groupBy("gram").agg(
         F.sum("places").alias("places"), F.min("prefix").alias("prefix"))
     table = counted.where("places > 1").checkpoint()
-    slot = F.col("gram").bitwiseAND((1 << filter_bits) - 1) + 1
-    pages = table.groupBy(F.bitmap_bucket_number(slot).alias("page")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    bitmap = np.zeros(max(1 << (filter_bits - 3), 4096), dtype=np.uint8)
-    for page, bits in pages.toLocalIterator():  # at most 2**filter_bits bits in all
-        bitmap[(page - 1) * 4096: page * 4096] = np.frombuffer(bits, dtype=np.uint8)
+    bitmap = hash_bitmap(table, "gram", filter_bits)
     total = table.agg(F.sum("places")).first()[0] or 0
     least = max(total // HOT_SHARE, 1000)
     hot = [gram for gram, in table.where(F.col("places") > least).select("gram").limit(HOT_SHARE).collect()]
-    context = spark.sparkContext
-    return Repeated(table, context.broadcast(bitmap), context.broadcast(np.sort(np.array(hot, dtype=np.int64).view(np.uint64))))
+    context = documents.sparkSession.sparkContext
+    return Repeated(table, bitmap, context.broadcast(np.sort(np.array(hot, dtype=np.int64).view(np.uint64))))
 
 
 HOT_WINDOWS = "gram long, window long, key_a long, key_b long, start long"

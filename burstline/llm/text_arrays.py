@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _WORD_LIMIT = np.ones(256, dtype=bool)
 _WORD_LIMIT[[9, 10, 11, 12, 13, 32]] = False
@@ -42,7 +42,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse, for sequences of up to ``length`` units."""
-    return _powers(max(1 << 21, 1 << int(length).bit_length()))
+    return _powers(max(1 << 20, 1 << int(length).bit_length()))
 
 
 def byte_values(lower: bool = False) -> np.ndarray:
