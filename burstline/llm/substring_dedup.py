@@ -18,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from burstline.functions.shipping import ship_package
 from burstline.llm.repeats import (
-    HOT_WINDOWS, RANGES, Minimisers, Repeated, count_places, covered, ranges_by_row, repeated_hot_windows,
+    HOT_WINDOWS, RANGES, Minimisers, count_places, covered, in_bitmap, ranges_by_row, repeated_hot_windows,
     repeated_minimisers,
 )
+from burstline.llm.session import prepare
 from burstline.llm.text_arrays import (
     SPACED_WORDS, SpanHashes, mix, text_blocks, with_row_keys, word_hashes, word_spans,
 )
@@ -75,20 +75,20 @@ def repeated_word_ranges(documents: DataFrame, window: int = WINDOW_WORDS) -> Da
 
     ``documents`` comes from ``with_row_keys``. Ranges of one row may overlap.
     """
-    ship_package(documents.sparkSession)
+    prepare(documents.sparkSession)
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for *_, found in _scan(batch, window):
                 yield count_places(found.grams[found.places()])
 
-    repeated: Repeated = repeated_minimisers(documents, places)
+    repeated = repeated_minimisers(documents, places)
     bitmap, hot = repeated.bitmap, repeated.hot
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first_row, data, starts, ends, _, found in _scan(batch, window):
-                wanted = Repeated.has(bitmap.value, found.smallest) & ~np.isin(found.smallest, hot.value)
+                wanted = in_bitmap(bitmap.value, found.smallest) & ~np.isin(found.smallest, hot.value)
                 begin, count = found.runs(wanted)
                 row = found.row[begin]
                 key_a, key_b = _row_keys(batch, first_row + row)

@@ -24,11 +24,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from burstline.functions.shipping import ship_package
 from burstline.llm.repeats import (
-    HOT_WINDOWS, RANGES, Minimisers, Repeated, count_places, covered, ranges_by_row, repeated_hot_windows,
+    HOT_WINDOWS, RANGES, Minimisers, count_places, covered, in_bitmap, ranges_by_row, repeated_hot_windows,
     repeated_minimisers,
 )
+from burstline.llm.session import prepare
 from burstline.llm.suffix_merge import front_decode, merge_runs, neighbour_prefixes
 from burstline.llm.text_arrays import byte_values, mix, text_blocks, with_row_keys
 
@@ -94,7 +94,7 @@ def _repeated_windows(shares: np.ndarray, lengths: np.ndarray, lefts: np.ndarray
 
 def repeated_byte_ranges(documents: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     """(key_a, key_b, start, end): byte ranges covered by strings of ``window`` bytes that also start elsewhere."""
-    ship_package(documents.sparkSession)
+    prepare(documents.sparkSession)
     reach = window - min(GRAM_BYTES, window)
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +114,7 @@ def repeated_byte_ranges(documents: DataFrame, window: int = WINDOW_BYTES) -> Da
             for first_row, data, bounds, found in _scan(batch, window):
                 at = found.places()
                 grams = found.grams[at]
-                wanted = Repeated.has(bitmap.value, grams) & ~np.isin(grams, hot.value)
+                wanted = in_bitmap(bitmap.value, grams) & ~np.isin(grams, hot.value)
                 at, grams = at[wanted], grams[wanted]
                 row, text = found.row[at], data.tobytes()
                 begin, end = bounds[row], bounds[row + 1]
