@@ -57,6 +57,16 @@ class Minimisers:
         begins = np.flatnonzero(new)
         return at[begins], np.diff(np.append(begins, len(at)))
 
+    def hot_runs(self, hot: np.ndarray) -> tuple[np.ndarray, dict]:
+        """First windows of the runs whose minimiser is in ``hot``, and the columns that HOT_RUNS adds."""
+        wanted = np.isin(self.smallest, hot)
+        begin, count = self.runs(wanted)
+        windows = self.hashes.windows(self.window)
+        offsets = np.concatenate([[0], np.cumsum(count)]).astype(np.int32)
+        return begin, {
+            "gram": self.smallest[begin].view(np.int64), "whole": SpanHashes(windows).of(begin, begin + count).view(np.int64),
+            "windows": pa.ListArray.from_arrays(offsets, windows[wanted & self.valid].view(np.int64))}
+
 
 def count_places(hashes: np.ndarray, prefixes: np.ndarray | None = None) -> pa.RecordBatch:
     """(gram, places, prefix) of one block, already summed by gram."""
@@ -108,18 +118,25 @@ def repeated_minimisers(documents: DataFrame, places: Callable[[Iterator[pa.Reco
     return Repeated(table, bitmap, context.broadcast(np.sort(np.array(hot, dtype=np.int64).view(np.uint64))))
 
 
-HOT_WINDOWS = "gram long, window long, key_a long, key_b long, start long"
+HOT_RUNS = "gram long, whole long, windows array<long>, key_a long, key_b long, start long"
 
 
-def repeated_hot_windows(windows: DataFrame, width: int) -> DataFrame:
-    """Ranges covered by repeated windows of hot minimisers, one row per window (HOT_WINDOWS).
+def repeated_hot_ranges(runs: DataFrame, width: int) -> DataFrame:
+    """Ranges covered by repeated windows of hot minimisers, from runs of consecutive windows (HOT_RUNS).
 
-    Counting by window adds up in the map tasks, and the join back is one that Spark splits when skewed, so
-    a minimiser shared by a large part of the corpus never gathers in one task.
+    ``whole`` is the hash of a run's content. Equal runs are added up in the map tasks and found repeated as a
+    whole; only the windows of different runs are counted one by one. Joins are of the kind that Spark splits
+    when skewed. So a minimiser shared by a large part of the corpus never gathers in one task.
     """
-    repeated = windows.groupBy("gram", "window").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    return windows.join(repeated, ["gram", "window"]).select(
-        "key_a", "key_b", "start", (F.col("start") + width).alias("end"))
+    different = runs.groupBy("gram", "whole").agg(
+        F.count("*").alias("n"), F.first(F.struct("key_a", "key_b", "start", "windows")).alias("run")).checkpoint()
+    windows = different.select("gram", "n", "run.key_a", "run.key_b", "run.start", F.posexplode("run.windows").alias("nth", "window"))
+    repeated = windows.groupBy("gram", "window").agg(F.sum("n").alias("places")).where("places > 1").drop("places")
+    single = windows.where("n = 1").join(repeated, ["gram", "window"]).select(
+        "key_a", "key_b", (F.col("start") + F.col("nth")).alias("start"), (F.col("start") + F.col("nth") + width).alias("end"))
+    copies = runs.select("gram", "whole", "key_a", "key_b", "start", F.size("windows").alias("size")).join(
+        different.where("n > 1").select("gram", "whole"), ["gram", "whole"])
+    return single.unionByName(copies.select("key_a", "key_b", "start", (F.col("start") + F.col("size") - 1 + width).alias("end")))
 
 
 def ranges_by_row(ranges: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from burstline.llm.repeats import (
-    HOT_WINDOWS, RANGES, Minimisers, count_places, covered, in_bitmap, ranges_by_row, repeated_hot_windows,
+    HOT_RUNS, RANGES, Minimisers, count_places, covered, in_bitmap, ranges_by_row, repeated_hot_ranges,
     repeated_minimisers,
 )
 from burstline.llm.session import prepare
@@ -100,15 +100,13 @@ def repeated_word_ranges(documents: DataFrame, window: int = WINDOW_WORDS) -> Da
                         starts[begin].tolist(), ends[begin + count + window - 2].tolist(), strict=True)],
                         pa.binary()).cast(pa.string())})
 
-    def hot_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hot_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first_row, *_, found in _scan(batch, window):
-                at = np.flatnonzero(found.valid & np.isin(found.smallest, hot.value))
-                row = found.row[at]
+                begin, columns = found.hot_runs(hot.value)
+                row = found.row[begin]
                 key_a, key_b = _row_keys(batch, first_row + row)
-                yield pa.record_batch({
-                    "gram": found.smallest[at].view(np.int64), "window": found.hashes.windows(window)[at].view(np.int64),
-                    "key_a": key_a, "key_b": key_b, "start": at - _first_of(found, row)})
+                yield pa.record_batch(columns | {"key_a": key_a, "key_b": key_b, "start": begin - _first_of(found, row)})
 
     def count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -128,7 +126,7 @@ def repeated_word_ranges(documents: DataFrame, window: int = WINDOW_WORDS) -> Da
     ranges = (documents.mapInArrow(pack, PACKED).repartition("bucket").sortWithinPartitions("bucket")
               .mapInArrow(count_buckets, RANGES))
     if len(hot.value):
-        ranges = ranges.unionByName(repeated_hot_windows(documents.mapInArrow(hot_windows, HOT_WINDOWS), window))
+        ranges = ranges.unionByName(repeated_hot_ranges(documents.mapInArrow(hot_runs, HOT_RUNS), window))
     return ranges
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from burstline.llm.repeats import (
-    HOT_WINDOWS, RANGES, Minimisers, count_places, covered, in_bitmap, ranges_by_row, repeated_hot_windows,
+    HOT_RUNS, RANGES, Minimisers, count_places, covered, in_bitmap, ranges_by_row, repeated_hot_ranges,
     repeated_minimisers,
 )
 from burstline.llm.session import prepare
@@ -149,19 +149,18 @@ def repeated_byte_ranges(documents: DataFrame, window: int = WINDOW_BYTES) -> Da
         return pa.table({"key_a": column("key_a", np.int64)[order][item], "key_b": column("key_b", np.int64)[order][item],
                          "start": place - (far - 1), "end": place - (near - 1) + window})
 
-    def hot_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hot_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             key_a, key_b = batch.column("key_a").to_numpy(), batch.column("key_b").to_numpy()
             for first_row, _, bounds, found in _scan(batch, window):
-                at = np.flatnonzero(found.valid & np.isin(found.smallest, hot.value))
-                row = found.row[at]
-                yield pa.record_batch({
-                    "gram": found.smallest[at].view(np.int64), "window": found.hashes.windows(window)[at].view(np.int64),
-                    "key_a": key_a[first_row + row], "key_b": key_b[first_row + row], "start": at - bounds[row]})
+                begin, columns = found.hot_runs(hot.value)
+                row = found.row[begin]
+                yield pa.record_batch(columns | {
+                    "key_a": key_a[first_row + row], "key_b": key_b[first_row + row], "start": begin - bounds[row]})
 
     ranges = documents.mapInArrow(runs, RUN).groupBy("bucket").applyInArrow(merge, RANGES)
     if len(hot.value):
-        ranges = ranges.unionByName(repeated_hot_windows(documents.mapInArrow(hot_windows, HOT_WINDOWS), window))
+        ranges = ranges.unionByName(repeated_hot_ranges(documents.mapInArrow(hot_runs, HOT_RUNS), window))
     return ranges
 
 
