@@ -3,12 +3,13 @@
 A document is the set of its distinct word shingles. SuperMinHash gives each element one rank per signature
 slot: in step j it offers j plus a random fraction to the j-th slot of its own permutation. The ranks of an
 element are correlated, which lowers the variance, and the steps end once no later offer can win. Signatures
-are cut into bands; documents that agree on a band are candidates, and each link is confirmed on the full
-sets. With 32 bands of 4 slots a pair at similarity 0.8 shares no band once in 20 million times.
+are cut into bands; documents that agree on a band are candidates. With 42 bands of 6 slots a pair at
+similarity 0.8 shares no band three times in a million, and unrelated texts with a common passage hardly ever do.
 
-Documents with equal sets count as one node throughout. In a band's bucket all nodes are compared with its
-smallest node first. Only where that leaves a bucket in several groups are nodes of different groups compared
-with each other, first by signature. So no group is expanded into all its pairs, and no link is given up.
+Documents with equal sets count as one node throughout. Candidates form clusters, and within a cluster links
+are confirmed on the full sets: one node is compared with all others at a time, always from the smallest
+unfinished group, until one group is left. So every link that joins groups is found, while the output is no
+larger than the cluster. Clusters over ``BLOCK_NODES`` are verified by pairs of blocks, in as many tasks.
 
 Texts are lower-cased (A-Z) and split at ASCII white space. With fewer words than a shingle has, the whole
 sequence is the one shingle. Null, empty and blank texts have an empty set and are linked with nothing.
@@ -16,6 +17,7 @@ sequence is the one shingle. Null, empty and blank texts have an empty set and a
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,10 +30,9 @@ from burstline.llm.repeats import hash_bitmap, in_bitmap
 from burstline.llm.session import prepare
 from burstline.llm.text_arrays import SPACED_WORDS, SpanHashes, mix, text_blocks, word_hashes, word_spans
 
-SLOTS = 128
-BAND_SLOTS = 4
-#: How far below the threshold a signature's estimate may lie: over five standard deviations at 128 slots.
-ESTIMATE_MARGIN = 0.2
+SLOTS = 256
+BAND_SLOTS = 6
+BLOCK_NODES = 4096
 
 
 def super_min_hash(elements: np.ndarray, slots: int = SLOTS) -> np.ndarray:
@@ -73,42 +74,61 @@ def _node(shingles: np.ndarray) -> tuple[bytes, int]:
 def _features(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, probes, counts, bands, marks = [], [], [], [], []
+            nodes, counts, bands = [], [], []
             for shingles in _shingle_sets(batch.column("text"), size):
-                node, probe = _node(shingles)
-                nodes.append(node)
-                probes.append(probe)
+                nodes.append(_node(shingles)[0])
                 counts.append(len(shingles))
                 if len(shingles):
                     slots = super_min_hash(shingles).view(np.uint64)
-                    band = SpanHashes(slots).of(at := np.arange(0, SLOTS, BAND_SLOTS), at + BAND_SLOTS)
+                    band = SpanHashes(slots).of(at := np.arange(0, SLOTS - BAND_SLOTS + 1, BAND_SLOTS), at + BAND_SLOTS)
                     bands.append(mix(band + at.astype(np.uint64)).view(np.int64))
-                    marks.append(mix(slots).astype(np.uint8).tobytes())
                 else:
                     bands.append(np.empty(0, np.int64))
-                    marks.append(b"")
             yield pa.record_batch({
-                "doc_id": batch.column("doc_id"), "node": pa.array(nodes, pa.binary()), "probe": pa.array(probes, pa.int64()),
-                "n_shingles": pa.array(counts, pa.int64()), "bands": pa.array(bands, pa.list_(pa.int64())),
-                "marks": pa.array(marks, pa.binary())})
+                "doc_id": batch.column("doc_id"), "node": pa.array(nodes, pa.binary()),
+                "n_shingles": pa.array(counts, pa.int64()), "bands": pa.array(bands, pa.list_(pa.int64()))})
     return run
 
 
-def _agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep pairs whose signatures agree in enough slots (``least`` of them)."""
-    for batch in batches:
-        if batch.num_rows:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SLOTS)
-                    for c in ("a_marks", "b_marks"))
-            close = (a == b).sum(axis=1) >= batch.column("least").to_numpy()
-            yield batch.select(["a", "b"]).filter(pa.array(close))
-
-
-def _verified(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """The links (a, b) among candidate pairs whose full shingle sets are similar enough."""
-    pairs = pairs.distinct().checkpoint()
-    ends = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node")))
-    wanted = hash_bitmap(ends.select(F.conv(F.hex(F.substring("node", 1, 8)), 16, -10).cast("long").alias("probe")), "probe")
+def linking_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that join all groups of similar enough sets: a spanning forest of the full similarity graph."""
+    sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    elements, flat = np.unique(np.concatenate(sets), return_inverse=True)
+    mark = np.zeros(len(elements), dtype=np.int32)
+    group = list(range(len(sets)))  # the group of each set; groups merge into the larger one
+    members = {i: [i] for i in group}
+    waiting = {i: [i] for i in group}  # sets not yet compared with all others
+    queue = [(1, i) for i in group]
+    links = []
+    while len(waiting) > 1:
+        size, own = heapq.heappop(queue)
+        if own not in waiting or size != len(members[own]):
+            continue
+        if not waiting[own]:
+            del waiting[own]  # compared with everything: no more links lead out
+            continue
+        x = waiting[own].pop()
+        mark[flat[starts[x]: starts[x] + sizes[x]]] = 1
+        shared = np.add.reduceat(mark[flat], starts)
+        mark[flat[starts[x]: starts[x] + sizes[x]]] = 0
+        for y in np.flatnonzero(100 * shared >= percent * (sizes + sizes[x] - shared)).tolist():
+            a, b = sorted((group[x], group[y]), key=lambda g: len(members[g]))
+            if a != b:
+                links.append((x, y))
+                for i in members[a]:
+                    group[i] = b
+                members[b] += members.pop(a)
+                waiting.setdefault(b, []).extend(waiting.pop(a, []))
+        heapq.heappush(queue, (len(members[group[x]]), group[x]))
+    return links
+
+
+def _verified(clusters: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) that join all similar enough nodes of each cluster, from (node, component) rows."""
+    clusters = clusters.checkpoint()
+    probe = F.conv(F.hex(F.substring("node", 1, 8)), 16, -10).cast("long")
+    wanted = hash_bitmap(clusters.select(probe.alias("probe")), "probe")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,20 +136,23 @@ def _verified(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -
             for shingles in _shingle_sets(batch.column("text"), size):
                 node, probe = _node(shingles)
                 if len(shingles) and in_bitmap(wanted.value, np.array([probe]).view(np.uint64))[0]:
-                    found.append((node, shingles.view(np.int64)))
-            yield pa.record_batch({"node": pa.array([f[0] for f in found], pa.binary()),
-                                   "shingles": pa.array([f[1] for f in found], pa.list_(pa.int64()))})
-
-    whole = (documents.select("text").mapInArrow(sets, "node binary, shingles array<long>")
-             .groupBy("node").agg(F.first("shingles").alias("shingles")).checkpoint())
-    a, b = (whole.select(F.col("node").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab")
-    shared = F.size(F.array_intersect("a_set", "b_set"))
-    return pairs.join(a, "a").join(b, "b").where(
-        100 * shared >= percent * (F.size("a_set") + F.size("b_set") - shared)).select("a", "b").checkpoint()
+                    found.append((node, shingles.tobytes()))
+            yield pa.record_batch([pa.array([f[i] for f in found], pa.binary()) for i in (0, 1)], ["node", "shingles"])
 
+    def link(table: pa.Table) -> pa.Table:
+        nodes = table.column("node").to_pylist()
+        pairs = linking_pairs([np.frombuffer(s.as_py(), np.uint64) for s in table.column("shingles")], percent)
+        return pa.table([pa.array([nodes[p[i]] for p in pairs], pa.binary()) for i in (0, 1)], ["a", "b"])
 
-def _size_fits(percent: int):
-    return 100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")
+    whole = documents.select("text").mapInArrow(sets, "node binary, shingles binary").groupBy("node").agg(
+        F.first("shingles").alias("shingles"))
+    blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_NODES).cast("int").alias("blocks"))
+    own = F.pmod(F.hash("node"), F.col("blocks"))
+    # A node meets its own block and each other one: a task for every pair of blocks, one in most clusters.
+    tasks = clusters.join(blocks, "component").select("node", "component", own.alias("own"), F.explode(
+        F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
+        "node", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    return tasks.join(whole, "node").groupBy("component", "low", "high").applyInArrow(link, "a binary, b binary")
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -143,30 +166,13 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     documents = documents.select("doc_id", F.col("text").cast("string").alias("text"))
     id_type = documents.schema["doc_id"].dataType.simpleString()
     rows = documents.mapInArrow(
-        _features(shingle_words),
-        f"doc_id {id_type}, node binary, probe long, n_shingles long, bands array<long>, marks binary").checkpoint()
-    nodes = rows.where("n_shingles > 0").groupBy("node").agg(
-        F.min("doc_id").alias("smallest"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"),
-        F.first("marks").alias("marks")).checkpoint()
-
-    places = nodes.select("node", "n", F.explode("bands").alias("bucket"))
-    heads = places.groupBy("bucket").agg(F.min(F.struct("node", "n")).alias("head"), F.count("*").alias("size")).where("size > 1")
-    shared = places.join(heads, "bucket")
-    stars = shared.select(F.col("node").alias("a"), F.col("n").alias("a_n"), F.col("head.node").alias("b"), F.col("head.n").alias("b_n"))
-    links = _verified(stars.where("a != b").where(_size_fits(percent)).select("a", "b"), documents, shingle_words, percent)
-    groups = connected_components(links).checkpoint()
-
-    # Buckets that still hold several groups: compare nodes of different groups.
-    grouped = (shared.select("bucket", "node").join(groups, "node", "left")
-               .withColumn("component", F.coalesce("component", "node")))
-    split = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    rest = grouped.join(split.select("bucket"), "bucket").join(nodes.select("node", "n", "marks"), "node")
-    side = lambda x: rest.select("bucket", *(F.col(c).alias(f"{x}_{c}") for c in ("component", "n", "marks")), F.col("node").alias(x))
-    least = int(SLOTS * (percent / 100 - ESTIMATE_MARGIN))
-    across = side("a").join(side("b"), "bucket").where("a_component < b_component").where(_size_fits(percent)).select(
-        "a", "b", "a_marks", "b_marks", F.lit(least).alias("least")).mapInArrow(_agreement, "a binary, b binary")
-    more = _verified(across.join(stars.select("a", "b"), ["a", "b"], "left_anti"), documents, shingle_words, percent)
-    groups = connected_components(links.unionByName(more))
+        _features(shingle_words), f"doc_id {id_type}, node binary, n_shingles long, bands array<long>").checkpoint()
+    nodes = rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("smallest"), F.first("bands").alias("bands"))
+    places = nodes.select("node", F.explode("bands").alias("bucket"))
+    heads = places.groupBy("bucket").agg(F.min("node").alias("b"), F.max("node").alias("high")).where("b != high").drop("high")
+    candidates = places.join(heads, "bucket").select(F.col("node").alias("a"), "b").distinct()
+    links = _verified(connected_components(candidates), documents, shingle_words, percent)
+    groups = connected_components(links)
 
     named = nodes.select("node", "smallest").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = named.groupBy("component").agg(F.min("smallest").alias("component_id"))

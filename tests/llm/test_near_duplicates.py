@@ -3,6 +3,7 @@ import re
 
 import numpy as np
 
+from burstline.llm import near_duplicates
 from burstline.llm.near_duplicates import near_duplicate_groups, super_min_hash
 from burstline.llm.text_arrays import mix
 
@@ -46,6 +47,13 @@ def test_groups_match_brute_force(spark):
         assert sorted(map(tuple, got)) == expected(rows, size)
 
 
+def test_blocks_of_a_large_cluster_find_the_same_groups(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 7)
+    rows = made_up_rows(seed=12)
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()
+    assert sorted(map(tuple, got)) == expected(rows, 2)
+
+
 def test_signature_estimates_similarity():
     rng = np.random.default_rng(4)
     errors = []
