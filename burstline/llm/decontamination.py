@@ -91,9 +91,11 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
         "key_a", "key_b", "item", (F.col("place") - F.col("term_place")).alias("offset")).distinct()
     aligned = offsets.join(_small(items), "item").groupBy("key_a", "key_b").agg(
         F.collect_list(F.struct("item", "item_words", "offset")).alias("aligned"))
-    found = split.join(aligned, ["key_a", "key_b"], "left").select(
-        "key_a", "key_b", "doc_id", F.size("words").cast("long").alias("n_words"),
-        F.when(F.col("aligned").isNotNull(), _matches(window)).alias("matches"))
+    # Texts travel to the comparison, and only those with offsets are split again.
+    counted = with_row_keys(documents).select("*", F.size(words("text")).cast("long").alias("n_words"))
+    found = counted.join(aligned, ["key_a", "key_b"], "left").withColumn(
+        "words", F.when(F.col("aligned").isNotNull(), words("text"))).select(
+        "key_a", "key_b", "doc_id", "n_words", F.when(F.col("words").isNotNull(), _matches(window)).alias("matches"))
     ids = lambda keep: F.coalesce(F.array_sort(F.array_distinct(F.transform(
         F.filter("matches", keep), lambda m: F.coalesce(m["item"]["item_id"], F.lit(""))))), F.array().cast("array<string>"))
     n_hit = F.when(F.col("matches").isNull(), 0).otherwise(F.size(F.array_distinct(F.flatten(F.transform("matches", lambda m: m["places"])))))
