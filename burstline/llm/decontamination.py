@@ -22,8 +22,8 @@ from burstline.llm.text_arrays import with_row_keys
 WINDOW_WORDS = 13
 #: Share of an item's words that a proximity match has at their places.
 NEAR_SHARE = 0.8
-#: Up to so many test words are broadcast (some 20 MB); more are joined by a shuffle.
-BROADCAST_WORDS = 500_000
+#: Tables of test words up to this size, written as JSON, are broadcast; larger ones are joined by a shuffle.
+BROADCAST_BYTES = 64 << 20
 _GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -36,7 +36,8 @@ def words(text: str) -> Column:
 
 
 def _small(table: DataFrame) -> DataFrame:
-    return F.broadcast(table) if table.count() <= BROADCAST_WORDS else table
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table
 
 
 def _postings(documents: DataFrame, terms: DataFrame) -> DataFrame:

@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 from burstline.llm.text_arrays import SpanHashes, sliding_min
 
 FILTER_BITS = 27
-#: A minimiser with over 1 / HOT_SHARE of all minimiser places is hot, so at most HOT_SHARE are.
+#: A minimiser with over 1 / HOT_SHARE of all minimiser places, or over HOT_PLACES, is hot. Only a corpus with
+#: more than HOT_LIMIT * HOT_PLACES places has a higher bar, so that at most HOT_LIMIT (32 MB) are broadcast.
 HOT_SHARE = 2000
+HOT_PLACES = 1 << 15
+HOT_LIMIT = 1 << 22
 RANGES = "key_a long, key_b long, start long, end long"
 
 
@@ -112,10 +115,10 @@ def repeated_minimisers(documents: DataFrame, places: Callable[[Iterator[pa.Reco
     table = counted.where("places > 1").checkpoint()
     bitmap = hash_bitmap(table, "gram", filter_bits)
     total = table.agg(F.sum("places")).first()[0] or 0
-    least = max(total // HOT_SHARE, 1000)
-    hot = [gram for gram, in table.where(F.col("places") > least).select("gram").limit(HOT_SHARE).collect()]
+    least = max(min(total // HOT_SHARE, HOT_PLACES), total // HOT_LIMIT, 1000)
+    hot = table.where(F.col("places") > least).select("gram").toArrow().column("gram").to_numpy()
     context = documents.sparkSession.sparkContext
-    return Repeated(table, bitmap, context.broadcast(np.sort(np.array(hot, dtype=np.int64).view(np.uint64))))
+    return Repeated(table, bitmap, context.broadcast(np.sort(hot.astype(np.int64).view(np.uint64))))
 
 
 HOT_RUNS = "gram long, whole long, windows array<long>, key_a long, key_b long, start long"
