@@ -4,13 +4,13 @@
 ``k = ceil(q * n)`` (``q = 0.5`` gives the lower median) by radix selection
 on the value's offset from its group minimum. A first aggregation gives each
 group's count, minimum and maximum; the widest offset range fixes how many
-bits remain, split into passes of at most 20 bits. Each pass counts the rows
-of every group per digit (a partial aggregation, so a hot group folds
-map-side), picks the digit that holds rank k from at most 2^20 counts per
-group, and keeps only rows whose offset starts with the digits chosen so far.
-Values spanning a day in milliseconds need two passes; small ranges one. No
-task ever holds a group's rows, unlike ``percentile_disc``, which buffers
-every value of a group in one task.
+bits remain, split into passes of at most 20 bits. Rows are first folded to
+distinct values with their counts. Each pass sums these counts per group and
+digit, picks the digit that holds rank k from at most 2^20 counts per group,
+and keeps only values whose offset starts with the digits chosen so far.
+Values spanning a day in milliseconds need two passes; small ranges one. A
+salt taken from the value spreads each group over ``_SALTS`` join keys, so a
+hot group's values never gather in one task, unlike with ``percentile_disc``.
 
 ``previous_in_order`` gives each row the values of the row before it within a
 key, like ``lag`` over ``partitionBy(key).orderBy(order)``, but bucketed by the
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from burstline.config import checkpoint_dir
 
 _MAX_DIGIT_BITS = 20
+_SALTS = 16
 # The sign bit of a long; flipping it maps signed order to unsigned order.
 _SIGN = -(1 << 63)
 
@@ -42,9 +43,10 @@ def exact_quantile(df: DataFrame, keys: list[str], value: str, q: float = 0.5,
     checkpoint_dir(df.sparkSession)
     sign = F.lit(_SIGN).cast("long")
     # Every pass reads these narrow rows; a checkpoint keeps the upstream plan from running again.
-    rows = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("long").alias("_v")) \
+    rows = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).cast("long").alias("_v")) \
+        .agg(F.count(F.lit(1)).alias("_rows")).withColumn("_salt", F.pmod(F.hash("_v"), F.lit(_SALTS))) \
         .checkpoint(eager=True)
-    groups = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"),
+    groups = rows.groupBy(*keys).agg(F.sum("_rows").alias("_n"), F.min("_v").alias("_lo"),
                                      F.max("_v").alias("_hi"))
     # Exact range of the widest group (decimal, so it cannot overflow): one number.
     span = F.col("_hi").cast("decimal(20,0)") - F.col("_lo").cast("decimal(20,0)")
@@ -77,11 +79,12 @@ def exact_quantile(df: DataFrame, keys: list[str], value: str, q: float = 0.5,
         remaining = bits - digit_bits * level
         width = min(digit_bits, remaining)
         shift = remaining - width
-        kept = rows.join(target, keys).withColumn("_key", key)
+        salted = target.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        kept = rows.join(salted, [*keys, "_salt"]).withColumn("_key", key)
         if level > 0:
             kept = kept.where(F.shiftrightunsigned(F.col("_key"), remaining) == F.col("_prefix"))
         digit = F.shiftrightunsigned(F.col("_key"), shift).bitwiseAND(F.lit((1 << width) - 1))
-        hist = kept.groupBy(*keys, "_lo", "_k", "_prefix", digit.alias("_d")).agg(F.count(F.lit(1)).alias("_c"))
+        hist = kept.groupBy(*keys, "_lo", "_k", "_prefix", digit.alias("_d")).agg(F.sum("_rows").alias("_c"))
         w = Window.partitionBy(*keys).orderBy("_d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         hist = hist.withColumn("_cum", F.sum("_c").over(w))
         chosen = hist.where((F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_c") < F.col("_k")))

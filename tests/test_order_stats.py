@@ -24,6 +24,21 @@ def test_exact_quantile_over_the_full_long_range(spark):
         assert got == sorted(extremes)[max(1, math.ceil(q * len(extremes))) - 1]
 
 
+def test_a_group_is_spread_between_join_and_count(spark):
+    df = spark.createDataFrame([("g", v % 50) for v in range(500)], "g string, v long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = exact_quantile(df, ["g"], "v")._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    joins = [i for i, line in enumerate(plan) if "SortMergeJoin" in line]
+    assert joins
+    for i in joins:
+        above = [line for line in plan[:i] if "Exchange" in line or "Aggregate" in line]
+        assert "Aggregate" in above[-1] and "partial_sum" in above[-1] and "Exchange" in above[-2], plan
+
+
 def test_previous_in_order_across_buckets(spark):
     rng = random.Random(4)
     times = sorted(rng.randint(0, 100_000) for _ in range(500))
