@@ -171,17 +171,17 @@ def stats_as_of(annotated: DataFrame, as_of_ms: int) -> DataFrame:
     return last.withColumn("idle_ms", F.lit(int(as_of_ms)) - F.col("arrival_ms"))
 
 
-def stats_report(stats: DataFrame, compat: bool = True) -> DataFrame:
+def stats_report(stats: DataFrame, compat: bool = True, tz: str = "UTC") -> DataFrame:
     """The published Stats text record of every stats row.
 
-    ``clock`` is the reading's device time of day, ``time_sum_sec`` the elapsed
+    ``clock`` is the reading's device time of day in ``tz``, ``time_sum_sec`` the elapsed
     seconds and ``count_per_second`` the rate, as text (see
     :mod:`burstline.functions.display`).
     """
     return stats.select(
         "user_id",
         "count",
-        format_clock("time_ms").alias("clock"),
+        format_clock("time_ms", tz).alias("clock"),
         format_seconds("elapsed_cs").alias("time_sum_sec"),
         format_rate("count", "elapsed_cs", compat).alias("count_per_second"),
         "session_id",

@@ -31,8 +31,8 @@ def all_sensors(readings: DataFrame) -> DataFrame:
     return readings.select(*schemas.READING_COLUMNS)
 
 
-def stats_records(readings: DataFrame, compat: bool = True) -> DataFrame:
-    return bursts.stats_report(bursts.recording_stats(readings), compat)
+def stats_records(readings: DataFrame, compat: bool = True, tz: str = "UTC") -> DataFrame:
+    return bursts.stats_report(bursts.recording_stats(readings), compat, tz)
 
 
 def user_ids(readings: DataFrame) -> DataFrame:

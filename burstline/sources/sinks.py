@@ -56,9 +56,14 @@ def write_output(df: DataFrame, sink: str, checkpoint: str | None = None, fmt: s
 
     A batch frame is written (a rerun replaces it) and nothing is returned; a
     streaming frame starts an append-mode query with its own checkpoint, which
-    is returned. ``fmt`` may be ``parquet``, ``json`` or, for streams, ``kafka``
-    (then ``sink`` is ``servers/topic`` and ``df`` holds ``key`` and ``value``).
+    is returned. ``fmt`` may be ``parquet``, ``json`` or ``kafka`` (then ``sink``
+    is ``servers/topic``, ``df`` holds ``key`` and ``value``, and a rerun sends
+    the messages again).
     """
+    if not df.isStreaming and fmt == "kafka":
+        servers, topic = sink.rsplit("/", 1)
+        df.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
+        return None
     if not df.isStreaming:
         write_table(df, sink, partition_by, fmt)
         return None
