@@ -1,8 +1,9 @@
 """Benchmark passages in training texts, by a distributed positional inverted index.
 
 The index holds the postings (document, position) of training tokens, as far as the test items need them. Every
-window of an item is looked up by its rarest word: a posting less the word's place in the item gives the
-offset at which the item would lie in the document. Documents with such offsets are then compared with the
+window of an item is looked up by its rarest word, and the item by so many of its rarest words that a proximity
+match has one of them in place: a posting less the word's place in the item gives the offset at which the item
+would lie in the document. Documents with such offsets are then compared with the
 item word by word, which gives exact phrase matches (a whole window) and proximity matches (most of an item's
 words at their places). Only DataFrame functions are used.
 
@@ -47,7 +48,11 @@ def _postings(documents: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def _rarest_terms(items: DataFrame, documents: DataFrame, window: int) -> DataFrame:
-    """(term, item, item_words, term_place): for each window the place of its rarest training word."""
+    """(term, item, term_place): places of each item, of which every match with a document holds one.
+
+    A whole window holds its rarest word. A proximity match misses too few places to miss all of the item's
+    rarest ones, if one more is looked up than it may miss. Words that no document has need no lookup.
+    """
     vocabulary = items.select(F.explode("item_words").alias("term")).distinct()
     frequency = vocabulary.join(_postings(documents, vocabulary).groupBy("term").count(), "term", "left").select(
         "term", F.coalesce("count", F.lit(0)).alias("n")).checkpoint()
@@ -55,10 +60,12 @@ def _rarest_terms(items: DataFrame, documents: DataFrame, window: int) -> DataFr
     ranked = placed.groupBy("item").agg(F.array_sort(F.collect_list(F.struct("term_place", "n", "term"))).alias("terms"))
     size = F.size("terms")
     starts = F.sequence(F.lit(1), F.greatest(size - window + 1, F.lit(1)))
-    rarest = F.transform(starts, lambda i: F.array_min(F.transform(
-        F.filter(F.slice("terms", i, window), lambda t: t["n"] > 0), lambda t: F.struct(t["n"], t["term_place"], t["term"]))))
-    return ranked.select("item", F.explode(F.array_distinct(rarest)).alias("t")).where("t is not null").select(
-        F.col("t.term").alias("term"), "item", F.col("t.term_place").alias("term_place")).join(items, "item")
+    by_rarity = lambda terms: F.transform(terms, lambda t: F.struct(t["n"], t["term_place"], t["term"]))
+    whole = F.transform(starts, lambda i: F.array_min(by_rarity(F.slice("terms", i, window))))
+    may_miss = size - F.ceil(NEAR_SHARE * size).cast("int")
+    near = F.slice(F.array_sort(by_rarity(F.col("terms"))), F.lit(1), may_miss + 1)
+    return ranked.select("item", F.explode(F.array_union(near, whole)).alias("t")).where("t.n > 0").select(
+        F.col("t.term").alias("term"), "item", F.col("t.term_place").alias("term_place"))
 
 
 def _matches(window: int) -> Column:

@@ -57,3 +57,32 @@ def test_proximity_match_and_empty_tables(spark):
     assert got[2].near_items == []
     assert contamination_digests(documents.where("false"), benchmark).count() == 0
     assert contamination_digests(documents, benchmark.where("false")).where("not contaminated").count() == 2
+
+
+def test_proximity_matches_where_changed_words_occur_elsewhere(spark):
+    # All texts are made up for the test. The filler makes the changed words the rarest ones that documents have.
+    rng = random.Random(4)
+    items = [(i, [f"w{i}x{n}" for n in range(size)]) for i, size in enumerate([1, 4, 5, 13, 20, 25, 26, 40])]
+    documents, near = [], {}
+    for i, item in items:
+        may_miss = len(item) // 5
+        for missed in {0, min(1, may_miss), may_miss, may_miss + 1}:
+            places = [len(item) // 2] if missed == 1 else rng.sample(range(len(item)), missed)
+            near[len(documents)] = [str(i)] if missed <= may_miss else []
+            documents.append(" ".join("other" if n in places else word for n, word in enumerate(item)))
+            filler = " ".join(f"{word} apart" for n, word in enumerate(item) if n not in places)
+            documents += [" ".join(item[n] for n in places), filler, filler]
+    tables = (spark.createDataFrame(list(enumerate(documents)), "doc_id long, text string"),
+              spark.createDataFrame([(i, " ".join(item)) for i, item in items], "item_id long, text string"))
+    got = {r.doc_id: r.near_items for r in find_benchmark_passages(*tables).collect()}
+    assert {doc_id: got[doc_id] for doc_id in near} == near
+
+
+def test_proximity_match_without_its_rarest_word(spark):
+    # The texts are made up for the test.
+    item = [f"w{i}" for i in range(20)]
+    copy = " ".join(item).replace("w9 ", "other ")
+    documents = spark.createDataFrame([(1, copy), (2, copy), (3, "w9 alone")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    got = {r.doc_id: r.near_items for r in find_benchmark_passages(documents, benchmark).collect()}
+    assert got == {1: ["7"], 2: ["7"], 3: []}
