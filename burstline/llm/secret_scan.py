@@ -1,7 +1,7 @@
 """Secrets in texts: fixed patterns, and strings that look random rather than like names.
 
-Two Markov models of characters are counted from labelled samples, one of random strings and one of ordinary
-identifiers. A candidate string is a secret if the log-likelihood ratio of the two, summed over its character
+Two Markov models of characters are counted, one from random strings and one from the ordinary identifiers of
+all documents. A candidate string is a secret if the log-likelihood ratio of the two, summed over its character
 pairs, is high. Only DataFrame functions are used.
 
 Spans count code points, with the end exclusive. A null text is empty and has no spans. Spans of different
@@ -20,13 +20,15 @@ PATTERNS = [
     ("access", r"AKIA[A-Z0-9]+", 0, 18),
     ("hex", r"[0-9a-f]+", 0, 16),
 ]
+#: The same patterns with the least length in them, as far as it is one of the whole match.
+LIKELY_SECRETS = [PATTERNS[0][1], "AKIA[A-Z0-9]{14,}", "[0-9a-f]{16,}"]
 MODEL_KIND = "random"
 #: Strings worth scoring: 20 or more signs with both letters and digits.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
 IDENTIFIER = r"[A-Za-z_][A-Za-z0-9_-]{7,}"
 LEAST_RATIO = 12.0
 BACKOFF = 8
-SAMPLE_DOCUMENTS = 2000
+RANDOM_STRINGS = 80000
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 
@@ -72,20 +74,19 @@ def learn_character_ratio(samples: DataFrame) -> dict[str, float]:
     return {a + b: float(ratio[code[a], code[b]]) for a in alphabet for b in alphabet}
 
 
-def labelled_strings(documents: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """(value, random): identifiers of about ``sample_documents`` documents, and as many random strings.
+def labelled_strings(documents: DataFrame) -> DataFrame:
+    """(value, random): the distinct identifiers of all documents, and ``RANDOM_STRINGS`` random strings.
 
-    The random strings are hashes of the documents in the two usual spellings, base 64 and hexadecimal.
+    Strings that may be secrets or encoded data are cut out first, and each identifier counts once, so that
+    neither they nor one large source shape what counts as ordinary. The random strings are hashes in the two
+    usual spellings, base 64 and hexadecimal.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = documents.select(text.alias("text"), F.xxhash64("doc_id", text).alias("pick"))
-    total = max(rows.count(), 1)
-    rows = rows.where(F.pmod("pick", F.lit(1 << 30)) < sample_documents / total * (1 << 30))
-    names = rows.select(F.explode(F.regexp_extract_all("text", F.lit(IDENTIFIER), F.lit(0))).alias("value"), F.lit(False).alias("random"))
-    digest = F.sha2(F.concat_ws(" ", "pick", "turn"), 256)
-    random = rows.select("pick", F.explode(F.sequence(F.lit(1), F.lit(40))).alias("turn")).select(
-        F.when(F.col("turn") % 4 == 0, digest).otherwise(F.base64(F.unhex(digest))).alias("value"), F.lit(True).alias("random"))
-    return names.unionByName(random)
+    text = F.regexp_replace(F.col("text").cast("string"), "|".join([CANDIDATE, *LIKELY_SECRETS]), " ")
+    names = documents.select(F.explode(F.regexp_extract_all(text, F.lit(IDENTIFIER), F.lit(0))).alias("value")).distinct()
+    digest = F.sha2(F.col("id").cast("string"), 256)
+    random = documents.sparkSession.range(RANDOM_STRINGS).select(
+        F.when(F.col("id") % 4 == 0, digest).otherwise(F.base64(F.unhex(digest))).alias("value"), F.lit(True).alias("random"))
+    return names.select("value", F.lit(False).alias("random")).unionByName(random)
 
 
 def _ratio(value: Column, ratios: dict[str, float]) -> Column:
