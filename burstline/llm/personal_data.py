@@ -14,7 +14,10 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
+from heapq import nsmallest
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +30,13 @@ KINDS = ("email", "ip", "card", "phone")
 SPAN_TOKENS = 12
 FEATURE_BITS = 14
 FEATURES = 8
-#: Texts that the field learns from, about; they are picked by hash.
-SAMPLE_DOCUMENTS = 3000
-SAMPLE_REGIONS = 600
+#: The field learns from so many texts with pattern spans of each kind, and as many without any, picked by hash.
+KIND_TEXTS = 150
+#: Of these it takes so many regions of each kind and without any, at most TEXT_REGIONS of them from one text.
+KIND_REGIONS = 150
+TEXT_REGIONS = 4
+#: Longer regions are learned in pieces of about this length.
+REGION_CHARS = 2000
 PASSES = 4
 #: A span needs this log-odds lead over plain text.
 LEAST_LEAD = 1.5
@@ -150,20 +157,42 @@ class Region:
         return spans
 
 
+def _sample_regions(texts: list[str]) -> list[tuple[str, int, int, list[Span]]]:
+    """(text, begin, end, pattern spans) of at most ``KIND_REGIONS`` regions of each kind and without any.
+
+    They are picked by hash; a text gives its second region of a kind only after all texts gave their first.
+    """
+    found: list[list[tuple]] = [[] for _ in range(len(KINDS) + 1)]
+    for number, text in enumerate(texts):
+        spans = sorted(pattern_spans(text), key=lambda s: s[1:])
+        starts, reach = [s[1] for s in spans], [0, *accumulate((s[2] for s in spans), max)]
+        mine: list[list[tuple]] = [[] for _ in found]
+        for clue in _CLUE.finditer(text):
+            begin, last = clue.span()
+            while begin < last:
+                end = min(begin + REGION_CHARS, last)
+                end = min(max(end, reach[bisect_left(starts, end)]), last)  # no span is cut
+                held = spans[bisect_left(starts, begin): bisect_left(starts, end)]
+                for kind in {s[0] for s in held} or {len(KINDS)}:
+                    mine[kind].append((zlib.crc32(text[begin:end].encode()), number, begin, end, held))
+                begin = end
+        for kind, regions in enumerate(mine):
+            found[kind] += enumerate(nsmallest(TEXT_REGIONS, regions))
+    picked = {region[:4]: region[4] for regions in found for _, region in nsmallest(KIND_REGIONS, regions)}
+    return [(texts[number], begin, end, spans) for (_, number, begin, end), spans in sorted(picked.items())]
+
+
 def learn_spans(texts: list[str]) -> np.ndarray:
-    """Fit the field's weights [feature, kind] on the pattern spans of a bounded list of texts."""
+    """Fit the field's weights [feature, kind] on the pattern spans of a bounded sample of the texts' regions."""
     regions = []
-    for text in texts:
-        truth = {(start, stop): kind for kind, start, stop in pattern_spans(text)}
-        for clue in _CLUE.finditer(text):
-            region = Region(text, *clue.span())
-            gold = np.zeros((len(region.segments), len(KINDS)))
-            for n, (_, _, start, stop) in enumerate(region.segments):
-                if (start, stop) in truth:
-                    gold[n, truth[start, stop]] = 1
-            regions.append((region, gold))
-        if len(regions) >= SAMPLE_REGIONS:
-            break
+    for text, begin, end, spans in _sample_regions(texts):
+        truth = {(start, stop): kind for kind, start, stop in spans}
+        region = Region(text, begin, end)
+        gold = np.zeros((len(region.segments), len(KINDS)))
+        for n, (_, _, start, stop) in enumerate(region.segments):
+            if (start, stop) in truth:
+                gold[n, truth[start, stop]] = 1
+        regions.append((region, gold))
     weights, squares = np.zeros((1 << FEATURE_BITS, len(KINDS))), np.full((1 << FEATURE_BITS, len(KINDS)), 1e-3)
     for _ in range(PASSES):
         for region, gold in regions:
@@ -177,13 +206,26 @@ def learn_spans(texts: list[str]) -> np.ndarray:
     return weights
 
 
-def learn_personal_data(documents: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> np.ndarray:
-    """Fit on about ``sample_documents`` texts that hold a digit or ``@``, picked by hash."""
-    rows = documents.select(F.col("text").cast("string").alias("text")).where(F.col("text").rlike("[0-9@]"))
-    total = max(rows.count(), 1)
-    pick = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
-    sample = rows.where(pick < sample_documents / total * (1 << 30)).select("text", pick.alias("pick"))
-    return learn_spans([r.text for r in sample.orderBy("pick", "text").limit(SAMPLE_REGIONS).collect()])
+def learn_personal_data(documents: DataFrame) -> np.ndarray:
+    """Fit on ``KIND_TEXTS`` different texts of each kind and without any, picked by hash over all texts."""
+    prepare(documents.sparkSession)
+    text = F.col("text").cast("string")
+    rows = documents.select(text.alias("text"), F.xxhash64(text).alias("pick")).where(F.col("text").rlike("[0-9@]"))
+
+    def smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        picks: list[set[int]] = [set() for _ in range(len(KINDS) + 1)]
+        for batch in batches:
+            for text, pick in zip(batch.column("text").to_pylist(), batch.column("pick").to_pylist()):
+                for kind in {s[0] for s in pattern_spans(text)} or {len(KINDS)}:
+                    picks[kind].add(pick)
+            picks = [set(nsmallest(KIND_TEXTS, p)) for p in picks]
+        pairs = [(kind, pick) for kind, p in enumerate(picks) for pick in p]
+        yield pa.record_batch({"kind": pa.array([k for k, _ in pairs], pa.int32()), "pick": pa.array([p for _, p in pairs], pa.int64())})
+
+    picks = rows.mapInArrow(smallest, "kind int, pick long").distinct().checkpoint()
+    chosen = [r.pick for kind in range(len(KINDS) + 1) for r in picks.where(F.col("kind") == kind).orderBy("pick").limit(KIND_TEXTS).collect()]
+    sample = rows.where(F.col("pick").isin(chosen)).dropDuplicates(["pick"])
+    return learn_spans([r.text for r in sample.orderBy("pick").collect()])
 
 
 def find_personal_data(documents: DataFrame, weights: np.ndarray) -> DataFrame:

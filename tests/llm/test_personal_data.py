@@ -2,7 +2,9 @@ import hashlib
 import random
 import re
 
-from burstline.llm.personal_data import KINDS, Region, learn_spans, luhn, pattern_spans, personal_data_digests
+from burstline.llm.personal_data import (
+    KINDS, Region, learn_personal_data, learn_spans, luhn, pattern_spans, personal_data_digests,
+)
 
 # All addresses and numbers here are made up for the test.
 TEXTS = [
@@ -68,3 +70,19 @@ def test_digests_and_empty_table(spark):
         assert [row[f"n_{k}"] for k in KINDS] == [sum(s[0] == k for s in spans) for k in KINDS]
         assert set(filter(None, joined.split(","))) <= set(row.spans.split(","))
     assert personal_data_digests(table.where("false")).count() == 0
+
+
+def test_texts_full_of_numbers_do_not_crowd_out_other_kinds(spark):
+    # The logs are made up for the test, as are the addresses and numbers.
+    rng = random.Random(3)
+    logs = ["\n".join(f"step {rng.randrange(10**6)} done" for _ in range(700)) for _ in range(60)]
+    table = spark.createDataFrame(list(enumerate(logs + made_up_texts(rng, 100))), "doc_id long, text string")
+    weights = learn_personal_data(table)
+    found, truth = set(), set()
+    for n, text in enumerate(made_up_texts(rng, 60)):
+        region = Region(text, 0, len(text))
+        found |= {(n, *s) for s in region.best(region.scores(weights))}
+        truth |= {(n, *s) for s in pattern_spans(text)}
+    for kind in range(len(KINDS)):
+        mine = {s for s in truth if s[1] == kind}
+        assert len(mine & found) > 0.9 * len(mine), KINDS[kind]
