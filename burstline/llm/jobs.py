@@ -7,12 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from burstline.llm import (
-    bpe, decontamination, language_id, near_duplicates, personal_data, quality, secret_scan, substring_dedup, suffix_dedup,
-    vector_search,
+    bpe, decontamination, language_id, near_duplicates, personal_data, quality, relational_bpe, secret_scan, substring_dedup,
+    suffix_dedup, vector_search,
 )
 
-#: The vocabulary that jobs encode with, in the folder that TOKENIZER_DIR names.
+#: The vocabularies that jobs encode with, in the folder that TOKENIZER_DIR names.
 TOKENIZER_FILE = "byte_bpe_50k.json"
+RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def stored(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -70,3 +71,9 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 nearest stored vectors of every hundredth one."""
     return vector_search.neighbours_of_every_hundredth(stored(spark, folder, "embeddings"))
+
+
+def word_token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``token_digests``, with the vocabulary for many languages and tokens merged by relational queries."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
+    return relational_bpe.round_trip_digests(stored(spark, folder, "documents"), ranks)
