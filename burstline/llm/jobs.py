@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from burstline.llm import (
-    bpe, decontamination, language_id, near_duplicates, personal_data, quality, relational_bpe, secret_scan, substring_dedup,
-    suffix_dedup, vector_search,
+    bpe, decontamination, language_id, manifest, near_duplicates, personal_data, quality, relational_bpe, secret_scan,
+    substring_dedup, suffix_dedup, vector_codes, vector_search,
 )
 
 #: The vocabularies that jobs encode with, in the folder that TOKENIZER_DIR names.
@@ -77,3 +77,13 @@ def word_token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """As ``token_digests``, with the vocabulary for many languages and tokens merged by relational queries."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
     return relational_bpe.round_trip_digests(stored(spark, folder, "documents"), ranks)
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in a digest of the whole table, and whether a changed row is noticed."""
+    return manifest.tampering_digests(stored(spark, folder, "documents"))
+
+
+def vector_codes_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored vector as four bytes, with its error."""
+    return vector_codes.code_digests(stored(spark, folder, "embeddings"))
