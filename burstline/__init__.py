@@ -9,4 +9,4 @@ reports. Every operator is a plain DataFrame function that runs unchanged on
 batch tables and, where stated, on Structured Streaming sources.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

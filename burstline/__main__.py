@@ -14,9 +14,9 @@ import inspect
 from pyspark.sql import DataFrame
 
 from burstline.config import build_session
-from burstline.plans import activity, flow, messages, reports, service, streams, study
+from burstline.plans import activity, daily, flow, messages, reports, service, streams, study
 
-MODULES = (service, reports, messages, streams, activity, flow, study)
+MODULES = (service, reports, messages, streams, activity, daily, flow, study)
 
 
 def jobs() -> dict[str, object]:

@@ -24,6 +24,11 @@ A bucket holds at most one gap-width of a user's rows, and the per-user
 summary scan at most one row per gap-width of time, whatever the user's share
 of the data. The rows are shuffled once on ``(user_id, bucket)``; the
 summary branch shuffles only the order columns, and the carry is small.
+
+The scan can start from stored state instead of a user's first record:
+``burst_state`` keeps where each user stands after the last record, as one row
+per user. It enters the scan as a bucket before all others, so a run over new
+rows gives what a run over the whole history would give for them.
 """
 
 from __future__ import annotations
@@ -37,6 +42,10 @@ from burstline.operators.merge import keyed
 
 _BURST_COLUMNS = ["gap_ms", "is_reset", "burst_no"]
 
+#: Where each user stands after the last record: the state that a later scan starts from.
+STATE_COLUMNS = ["count", "elapsed_cs", "burst_no", "last_arrival_ms"]
+_BEFORE_ALL = -(2 ** 63)
+
 
 def _int(c: Column) -> Column:
     return c.cast("long")
@@ -49,12 +58,17 @@ def _step(gap: Column) -> Column:
 
 def annotate_bursts(readings: DataFrame, gap_ms: int = schemas.RESET_GAP_MS,
                     bucket_ms: int | None = None, key: str = "user_id",
-                    order: list[str] | None = None) -> DataFrame:
+                    order: list[str] | None = None, state: DataFrame | None = None,
+                    clock: str = "arrival_ms") -> DataFrame:
     """Add ``gap_ms, is_reset, is_burst_start, burst_no, count, elapsed_cs, inc_cs, rate`` to keyed rows.
 
     ``order`` must start with ``arrival_ms``. ``bucket_ms`` (default and
     maximum: ``gap_ms``) sets the bucket width. Rows with a NULL key are
     dropped. One output row per input row.
+
+    ``state`` (the key and ``STATE_COLUMNS``, one row per key) continues an earlier scan; keys
+    without a row start anew. Gaps are measured on ``clock``, which must not run backwards in
+    record order nor start before the state's last arrival.
     """
     order = list(order or schemas.RECORD_ORDER)
     if order[0] != "arrival_ms":
@@ -62,14 +76,14 @@ def annotate_bursts(readings: DataFrame, gap_ms: int = schemas.RESET_GAP_MS,
     gap_ms = int(gap_ms)
     width = max(1, min(int(bucket_ms or gap_ms), gap_ms))
     rows = readings.where(F.col(key).isNotNull()).withColumn(
-        "_bucket", F.floor(F.col("arrival_ms") / F.lit(width)).cast("long"))
+        "_bucket", F.floor(F.col(clock) / F.lit(width)).cast("long"))
 
     part = [key, "_bucket"]
     w = Window.partitionBy(*part).orderBy(*order)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev = F.lag("arrival_ms").over(w)
+    prev = F.lag(clock).over(w)
     local = (rows
-             .withColumn("_gap", F.col("arrival_ms") - prev)
+             .withColumn("_gap", F.col(clock) - prev)
              .withColumn("_inc", F.coalesce(_step(F.col("_gap")), F.lit(0).cast("long")))
              .withColumn("_first", F.col("_gap").isNull())
              .withColumn("_pos", F.row_number().over(w).cast("long"))
@@ -77,10 +91,17 @@ def annotate_bursts(readings: DataFrame, gap_ms: int = schemas.RESET_GAP_MS,
 
     # One summary row per (user, bucket): the carry across buckets is scanned on these.
     buckets = local.groupBy(*part).agg(
-        F.min("arrival_ms").alias("_first_arr"),
-        F.max("arrival_ms").alias("_last_arr"),
+        F.min(clock).alias("_first_arr"),
+        F.max(clock).alias("_last_arr"),
         F.count(F.lit(1)).alias("_n"),
-        _int(F.sum("_inc")).alias("_inc_local"))
+        _int(F.sum("_inc")).alias("_inc_local"),
+        F.lit(0).cast("long").alias("_earlier_resets"))
+    if state is not None:
+        buckets = buckets.unionByName(state.select(
+            key, F.lit(_BEFORE_ALL).cast("long").alias("_bucket"),
+            F.col("last_arrival_ms").alias("_first_arr"), F.col("last_arrival_ms").alias("_last_arr"),
+            F.col("count").alias("_n"), F.col("elapsed_cs").alias("_inc_local"),
+            F.col("burst_no").alias("_earlier_resets")))
     by_user = Window.partitionBy(key).orderBy("_bucket")
     user_running = by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev_last = F.lag("_last_arr").over(by_user)
@@ -101,7 +122,8 @@ def annotate_bursts(readings: DataFrame, gap_ms: int = schemas.RESET_GAP_MS,
                .withColumn("_end_inc", _int(F.sum("_contrib_inc").over(seg_running))))
     carry = buckets.select(
         key, "_bucket", "_has_prev", "_first_gap", "_reset", "_inc_first",
-        (F.col("_seg") - F.col("_reset").cast("long")).alias("_resets_before"),
+        (F.col("_seg") - F.col("_reset").cast("long")
+         + _int(F.sum("_earlier_resets").over(user_running))).alias("_resets_before"),
         F.coalesce(F.lag("_end_n").over(by_user), F.lit(0).cast("long")).alias("_carry_n"),
         F.coalesce(F.lag("_end_inc").over(by_user), F.lit(0).cast("long")).alias("_carry_inc"))
 
@@ -137,8 +159,8 @@ def recording_stats(readings: DataFrame, gap_ms: int = schemas.RESET_GAP_MS,
     return annotate_bursts(readings, gap_ms, bucket_ms).select(*schemas.STATS_COLUMNS)
 
 
-def _last_in_order(rows: DataFrame, columns: list[str], key: str = "user_id") -> DataFrame:
-    """The last row of each key in record order, by a partial (map-side) aggregation.
+def _last_in_order(rows: DataFrame, columns: list[str], key: str = "user_id", more: dict[str, Column] | None = None) -> DataFrame:
+    """The last row of each key in record order, by a partial (map-side) aggregation; ``more`` adds aggregates.
 
     A hot key is folded to one candidate per task before the shuffle, so no
     task ever holds a key's whole history.
@@ -147,8 +169,18 @@ def _last_in_order(rows: DataFrame, columns: list[str], key: str = "user_id") ->
     order_cols = [c for c in schemas.RECORD_ORDER + ["count"] if c in rows.columns]
     value_cols = [c for c in columns if c != key]
     order_key = F.struct(*[F.col(c) for c in order_cols])
-    picked = rows.groupBy(key).agg(F.max_by(F.struct(*value_cols), order_key).alias("_last"))
-    return picked.select(key, *[F.col(f"_last.{c}").alias(c) for c in value_cols])
+    picked = rows.groupBy(key).agg(F.max_by(F.struct(*value_cols), order_key).alias("_last"),
+                                   *(value.alias(name) for name, value in (more or {}).items()))
+    return picked.select(key, *[F.col(f"_last.{c}").alias(c) for c in value_cols], *(more or {}))
+
+
+def burst_state(annotated: DataFrame, clock: str = "arrival_ms", more: dict[str, Column] | None = None) -> DataFrame:
+    """``user_id`` and ``STATE_COLUMNS`` after the last of these annotated rows, for users that have any.
+
+    ``more`` adds named aggregates over the user's rows.
+    """
+    last = _last_in_order(annotated, ["user_id", "count", "elapsed_cs", "burst_no", clock], more=more)
+    return last.withColumnRenamed(clock, "last_arrival_ms").select("user_id", *STATE_COLUMNS, *(more or {}))
 
 
 def latest_stats(annotated: DataFrame) -> DataFrame:
@@ -188,5 +220,5 @@ def stats_report(stats: DataFrame, compat: bool = True, tz: str = "UTC") -> Data
     )
 
 
-__all__ = ["annotate_bursts", "sessionize", "recording_stats", "latest_stats", "stats_as_of",
+__all__ = ["annotate_bursts", "sessionize", "recording_stats", "burst_state", "latest_stats", "stats_as_of",
            "stats_report", "keyed"]

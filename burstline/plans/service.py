@@ -10,8 +10,6 @@ same data as numbers or as of a point in time.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +18,7 @@ from burstline.config import job_dir
 from burstline.operators import bursts, roster, rounding
 from burstline.operators.merge import dedupe_records
 from burstline.plans.common import feed, merged_readings
+from burstline.plans.flow import output_sizes, sensor_pipeline
 from burstline.sources.sinks import publish
 
 OUTPUT_NAMES = ("all-sensors", "stats", "user-ids", "linear_acceleration_rounded")
@@ -76,23 +75,7 @@ def backfill_all_outputs(spark: SparkSession, folder: str, out: str | None = Non
     each feed is scanned once. Each output is overwritten, so a rerun leaves
     the outputs as they were.
     """
-    root = out or job_dir(spark, "backfill", folder)
-    merged = publish(all_sensors(merged_readings(spark, folder)), f"{root}/all-sensors",
-                     partition_by=["sensor"])
-    lin = merged.where(F.col("sensor") == "linear_acceleration")
-    # The three downstream outputs only read the stored merged feed, so they run as concurrent jobs.
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        stats = pool.submit(publish, stats_records(merged), f"{root}/stats")
-        ids = pool.submit(publish, user_ids(merged), f"{root}/user-ids")
-        rounded_rows = pool.submit(publish, rounded(lin), f"{root}/linear_acceleration_rounded")
-        counts = [("all-sensors", merged), ("stats", stats.result()), ("user-ids", ids.result()),
-                  ("linear_acceleration_rounded", rounded_rows.result())]
-    result = None
-    for name, df in counts:
-        row = df.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
-            F.lit(name).alias("output"), "row_count")
-        result = row if result is None else result.unionByName(row)
-    return result
+    return output_sizes(sensor_pipeline(spark, folder, out or job_dir(spark, "backfill", folder)))
 
 
 # ---- the same data as numbers, and as of an instant ------------------------------------------

@@ -90,6 +90,22 @@ STATS_REPORT_COLUMNS = ["user_id", "count", "clock", "time_sum_sec", "count_per_
 
 ROUNDED_COLUMNS = ["user_id", "time_ms", "session_id", "readings"]
 
+STATS_REPORT = T.StructType([
+    T.StructField("user_id", T.StringType()),
+    T.StructField("count", T.LongType()),
+    T.StructField("clock", T.StringType()),
+    T.StructField("time_sum_sec", T.StringType()),
+    T.StructField("count_per_second", T.StringType()),
+    T.StructField("session_id", T.StringType()),
+])
+
+ROUNDED = T.StructType([
+    T.StructField("user_id", T.StringType()),
+    T.StructField("time_ms", T.LongType()),
+    T.StructField("session_id", T.StringType()),
+    T.StructField("readings", T.ArrayType(T.StringType())),
+])
+
 ROSTER = T.StructType([
     T.StructField("time_ms", T.LongType()),
     T.StructField("ids", T.ArrayType(T.StringType())),
