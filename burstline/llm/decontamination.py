@@ -1,11 +1,11 @@
 """Benchmark passages in training texts, by a distributed positional inverted index.
 
 The index holds the postings (document, position) of training tokens, as far as the test items need them. Every
-window of an item is looked up by its rarest word, and the item by so many of its rarest words that a proximity
-match has one of them in place: a posting less the word's place in the item gives the offset at which the item
-would lie in the document. Documents with such offsets are then compared with the
-item word by word, which gives exact phrase matches (a whole window) and proximity matches (most of an item's
-words at their places). Only DataFrame functions are used.
+window of an item is looked up by its two rarest words, and the item by so many of its rarest words that a proximity
+match has two of them in place. A posting less the word's place in the item gives the offset at which the item
+would lie in the document. The lists of an item's words, adjusted this way, are intersected: only an offset that two
+of them share is left. There the document is compared with the item word by word, which gives exact phrase matches (a
+whole window) and proximity matches (most of an item's words at their places). Only DataFrame functions are used.
 
 Texts are lower-cased (A-Z). Words are runs of digits, letters and characters outside ASCII. A window is
 ``window`` consecutive words; an item with fewer words is one window; an item or document without words, or
@@ -48,10 +48,11 @@ def _postings(documents: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def _rarest_terms(items: DataFrame, documents: DataFrame, window: int) -> DataFrame:
-    """(term, item, term_place): places of each item, of which every match with a document holds one.
+    """(term, item, term_place, alone): places of each item, of which every match with a document holds two.
 
-    A whole window holds its rarest word. A proximity match misses too few places to miss all of the item's
-    rarest ones, if one more is looked up than it may miss. Words that no document has need no lookup.
+    A whole window holds its two rarest words. A proximity match misses too few places to miss all but one of the
+    item's rarest ones, if two more are looked up than it may miss. An item of one word is ``alone``: there is no
+    second one. Words that no document has need no lookup.
     """
     vocabulary = items.select(F.explode("item_words").alias("term")).distinct()
     frequency = vocabulary.join(_postings(documents, vocabulary).groupBy("term").count(), "term", "left").select(
@@ -61,11 +62,11 @@ def _rarest_terms(items: DataFrame, documents: DataFrame, window: int) -> DataFr
     size = F.size("terms")
     starts = F.sequence(F.lit(1), F.greatest(size - window + 1, F.lit(1)))
     by_rarity = lambda terms: F.transform(terms, lambda t: F.struct(t["n"], t["term_place"], t["term"]))
-    whole = F.transform(starts, lambda i: F.array_min(by_rarity(F.slice("terms", i, window))))
+    whole = F.flatten(F.transform(starts, lambda i: F.slice(F.array_sort(by_rarity(F.slice("terms", i, window))), 1, 2)))
     may_miss = size - F.ceil(NEAR_SHARE * size).cast("int")
-    near = F.slice(F.array_sort(by_rarity(F.col("terms"))), F.lit(1), may_miss + 1)
-    return ranked.select("item", F.explode(F.array_union(near, whole)).alias("t")).where("t.n > 0").select(
-        F.col("t.term").alias("term"), "item", F.col("t.term_place").alias("term_place"))
+    near = F.slice(F.array_sort(by_rarity(F.col("terms"))), F.lit(1), may_miss + 2)
+    return ranked.select("item", (size == 1).alias("alone"), F.explode(F.array_union(near, whole)).alias("t")).where("t.n > 0").select(
+        F.col("t.term").alias("term"), "item", F.col("t.term_place").alias("term_place"), "alone")
 
 
 def _matches(window: int) -> Column:
@@ -78,7 +79,7 @@ def _matches(window: int) -> Column:
         starts = F.filter(F.sequence(F.lit(0), size - span), lambda i: ~F.contains(F.substring(equal, i + 1, span), F.lit("0")))
         places = F.flatten(F.transform(starts, lambda i: F.sequence(item["offset"] + i, item["offset"] + i + span - 1)))
         near = F.length(F.replace(equal, F.lit("0"), F.lit(""))) >= NEAR_SHARE * size
-        return F.struct(item["item"].alias("item"), F.array_distinct(places).alias("places"), near.alias("near"))
+        return F.struct(item["item_id"].alias("item_id"), F.array_distinct(places).alias("places"), near.alias("near"))
 
     return F.transform("aligned", compare)
 
@@ -92,18 +93,19 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
     prepare(documents.sparkSession)
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text")).select(
         "item_id", words("text").alias("item_words")).where("size(item_words) > 0").distinct()
-    items = items.select(F.struct("item_id", F.xxhash64("item_words").alias("copy")).alias("item"), "item_words").checkpoint()
+    items = items.withColumn("item", F.monotonically_increasing_id()).checkpoint()
     split = with_row_keys(documents).select("key_a", "key_b", "doc_id", words("text").alias("words"))
     terms = _rarest_terms(items, split, window).checkpoint()
-    offsets = _postings(split, terms.select("term", "term_place", "item")).select(
-        "key_a", "key_b", "item", (F.col("place") - F.col("term_place")).alias("offset")).distinct()
+    # Equal documents share their keys, so two postings at an offset count only if they are of two places.
+    offsets = _postings(split, terms).groupBy("key_a", "key_b", "item", (F.col("place") - F.col("term_place")).alias("offset")).agg(
+        F.min("term_place").alias("first"), F.max("term_place").alias("last"), F.first("alone").alias("alone")).where("alone or first < last")
     aligned = offsets.join(_small(items), "item").groupBy("key_a", "key_b").agg(
-        F.collect_list(F.struct("item", "item_words", "offset")).alias("aligned"))
-    found = split.join(aligned, ["key_a", "key_b"], "left").select(
+        F.collect_list(F.struct("item_id", "item_words", "offset")).alias("aligned")).checkpoint()
+    found = split.join(_small(aligned), ["key_a", "key_b"], "left").select(
         "key_a", "key_b", "doc_id", F.size("words").cast("long").alias("n_words"),
         F.when(F.col("aligned").isNotNull(), _matches(window)).alias("matches"))
     ids = lambda keep: F.coalesce(F.array_sort(F.array_distinct(F.transform(
-        F.filter("matches", keep), lambda m: F.coalesce(m["item"]["item_id"], F.lit(""))))), F.array().cast("array<string>"))
+        F.filter("matches", keep), lambda m: F.coalesce(m["item_id"], F.lit(""))))), F.array().cast("array<string>"))
     n_hit = F.when(F.col("matches").isNull(), 0).otherwise(F.size(F.array_distinct(F.flatten(F.transform("matches", lambda m: m["places"])))))
     return found.select("key_a", "key_b", "doc_id", "n_words", n_hit.cast("long").alias("n_hit"),
                         ids(lambda m: F.size(m["places"]) > 0).alias("items"), ids(lambda m: m["near"]).alias("near_items"))

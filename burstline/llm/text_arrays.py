@@ -1,7 +1,8 @@
 """Whole Arrow batches of text as byte arrays, with word spans and 64-bit hashes by array operations.
 
 Hashes are polynomials modulo 2**64 over random values per unit (byte or word), taken from one running
-sum, so any span's hash costs a few array operations whatever its length.
+sum, so any span's hash costs a few array operations whatever its length. Such polynomials have equal values
+for certain patterns of two units that are 1024 units long, so long words are hashed another way.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 19
+LONG_WORD = 256
 _BASE = 0x9E3779B97F4A7C15
 _WORD_LIMIT = np.ones(256, dtype=bool)
 _WORD_LIMIT[[9, 10, 11, 12, 13, 32]] = False
@@ -109,7 +111,15 @@ def word_spans(data: np.ndarray, bounds: np.ndarray, in_word: np.ndarray) -> tup
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
-    return SpanHashes(byte_values(lower)[data]).of(starts, ends) if len(starts) else np.empty(0, dtype=np.uint64)
+    """One hash per word: a polynomial for short ones, a sum of mixed bytes and places from ``LONG_WORD`` bytes on."""
+    if not len(starts):
+        return np.empty(0, dtype=np.uint64)
+    values = byte_values(lower)
+    hashes = SpanHashes(values[data]).of(starts, ends)
+    for i in np.flatnonzero(ends - starts >= LONG_WORD):
+        places = np.arange(1, ends[i] - starts[i] + 1, dtype=np.uint64) * np.uint64(_BASE)
+        hashes[i] = mix(mix(values[data[starts[i]: ends[i]]] ^ mix(places)).sum(keepdims=True))[0]
+    return hashes
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:

@@ -71,3 +71,13 @@ def test_empty_table_and_null_ids(spark):
     assert sorted(map(tuple, near_duplicate_groups(table, 2).collect()), key=str) == [
         (3, 2, 3, True), (None, 0, None, True), (None, 2, 3, False)]
     assert near_duplicate_groups(table.where("false")).count() == 0
+
+
+def test_long_patterned_words_differ(spark):
+    """Made-up words of two letters that a polynomial over 64 bits can't tell apart."""
+    word = "a"
+    while len(word) < 2048:
+        word += word.translate(str.maketrans("ab", "ba"))
+    rows = [(1, word), (2, word.translate(str.maketrans("ab", "ba"))), (3, word.upper())]
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=2).collect()
+    assert {r.doc_id: r.component_id for r in got} == {1: 1, 2: 2, 3: 1}

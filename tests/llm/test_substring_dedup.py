@@ -54,3 +54,20 @@ def test_empty_table_and_extra_columns(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string, key_a int, ranges string")
     assert passage_digests(table).count() == 1
     assert passage_digests(table.where("false")).count() == 0
+
+
+def patterned_words():
+    """Two made-up words of two letters that a polynomial over 64 bits can't tell apart."""
+    word = "a"
+    while len(word) < 2048:
+        word += word.translate(str.maketrans("ab", "ba"))
+    return word, word.translate(str.maketrans("ab", "ba"))
+
+
+def test_long_patterned_words_differ(spark):
+    words = [f"w{i}" for i in range(34)]
+    rows = [(i, " ".join([*words, last])) for i, last in enumerate(patterned_words())]
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.n_removed for r in got] == [0, 0]
+    same = remove_repeated_passages(spark.createDataFrame([rows[0], (2, rows[0][1])], "doc_id long, text string")).collect()
+    assert [r.n_removed for r in same] == [35, 35]
