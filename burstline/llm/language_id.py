@@ -100,7 +100,7 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LAN
     prepare(labelled.sparkSession)
     labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
     sizes = labelled.groupBy("lang").count()
-    pick = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) * F.col("count") < F.lit(texts_per_language << 30)
+    pick = F.pmod(F.xxhash64("text"), F.lit(1 << 30)).cast("double") * F.col("count") < F.lit(texts_per_language << 30)
     sample = labelled.join(F.broadcast(sizes), "lang").where(pick)  # one row per language
     sample = sample.select("lang", "text").repartition(_COUNTING_PARTITIONS)
     kind = "lang string, counts binary"

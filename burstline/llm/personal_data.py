@@ -35,7 +35,7 @@ KIND_TEXTS = 150
 #: Of these it takes so many regions of each kind and without any, at most TEXT_REGIONS of them from one text.
 KIND_REGIONS = 150
 TEXT_REGIONS = 4
-#: Longer regions are learned in pieces of about this length.
+#: Longer regions are read in pieces of about this length.
 REGION_CHARS = 2000
 PASSES = 4
 #: A span needs this log-odds lead over plain text.
@@ -45,6 +45,7 @@ _IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _TOKEN = re.compile(r"\w+|[^\w\s]")
+_BETWEEN_WORDS = re.compile(r"(?<=[^\W\d])\s+(?=[^\W\d])")
 _CLUE = re.compile(r"[^\n]{0,24}[0-9@](?:[^\n]{0,24}[0-9@])*[^\n]{0,24}")
 Span = tuple[int, int, int]  # kind's place in KINDS, start, end
 
@@ -73,7 +74,7 @@ def pattern_spans(text: str) -> list[Span]:
             done = found.end()
             spans.append((0, start, done))
         at = text.find("@", max(at + 1, done))
-    spans += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    spans += [(1, *m.span()) for m in _IP.finditer(text) if all(len(d := p.lstrip("0")) <= 3 and int(d or 0) <= 255 for p in m[0].split("."))]
     spans += [(2, *m.span()) for m in _CARD.finditer(text) if 16 <= len(d := _digits(m[0])) <= 19 and luhn(d)]
     spans += [(3, *m.span()) for m in _PHONE.finditer(text) if 8 <= len(_digits(m[0])) <= 15]
     return spans
@@ -157,6 +158,35 @@ class Region:
         return spans
 
 
+def _regions(text: str) -> Iterator[tuple[int, int]]:
+    """The pieces of text around digits and ``@``. A long one ends between two words, if some stand together."""
+    for clue in _CLUE.finditer(text):
+        begin, last = clue.span()
+        while last - begin > 2 * REGION_CHARS:
+            between = _BETWEEN_WORDS.search(text, begin + REGION_CHARS, begin + 2 * REGION_CHARS)
+            end = between.end() if between else begin + 2 * REGION_CHARS
+            yield begin, end
+            begin = end
+        yield begin, last
+
+
+class Covered:
+    """Tells whether a span overlaps any of some others, by bisection."""
+
+    def __init__(self, spans: list[Span]):
+        spans = sorted(spans, key=lambda s: s[1:])
+        self.starts, self.reach = [s[1] for s in spans], [0, *accumulate((s[2] for s in spans), max)]
+
+    def meets(self, start: int, end: int) -> bool:
+        return self.reach[bisect_left(self.starts, end)] > start
+
+
+def _shortened(text: str) -> str:
+    """The regions of a text that may be learned from, one a line, each of bounded length."""
+    regions = [text[begin:end] for _, begin, end, _ in _sample_regions([text])]
+    return "\n".join(region for region in regions if len(region) <= 2 * REGION_CHARS)
+
+
 def _sample_regions(texts: list[str]) -> list[tuple[str, int, int, list[Span]]]:
     """(text, begin, end, pattern spans) of at most ``KIND_REGIONS`` regions of each kind and without any.
 
@@ -224,7 +254,12 @@ def learn_personal_data(documents: DataFrame) -> np.ndarray:
 
     picks = rows.mapInArrow(smallest, "kind int, pick long").distinct().checkpoint()
     chosen = [r.pick for kind in range(len(KINDS) + 1) for r in picks.where(F.col("kind") == kind).orderBy("pick").limit(KIND_TEXTS).collect()]
-    sample = rows.where(F.col("pick").isin(chosen)).dropDuplicates(["pick"])
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"text": pa.array(map(_shortened, batch.column("text").to_pylist()), pa.string()), "pick": batch.column("pick")})
+
+    sample = rows.where(F.col("pick").isin(chosen)).mapInArrow(shorten, "text string, pick long").dropDuplicates(["pick"])
     return learn_spans([r.text for r in sample.orderBy("pick").collect()])
 
 
@@ -238,12 +273,11 @@ def find_personal_data(documents: DataFrame, weights: np.ndarray) -> DataFrame:
 
     def spans_of(text: str) -> tuple[list[Span], list[Span]]:
         base = pattern_spans(text)
-        more = []
-        for clue in _CLUE.finditer(text):
-            region = Region(text, *clue.span())
+        taken, fresh = Covered(base), []
+        for begin, end in _regions(text):
+            region = Region(text, begin, end)
             if region.segments:
-                more += region.best(region.scores(shared.value))
-        fresh = [s for s in more if all(s[2] <= b[1] or b[2] <= s[1] for b in base)]
+                fresh += [s for s in region.best(region.scores(shared.value)) if not taken.meets(*s[1:])]
         return base, sorted(base + fresh)
 
     def named(spans: list[Span]) -> list[dict]:

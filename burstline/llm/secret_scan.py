@@ -30,6 +30,19 @@ LEAST_RATIO = 12.0
 BACKOFF = 8
 RANDOM_STRINGS = 80000
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
+#: Spans are collected and compared in chunks of so many, so that a text full of them takes no quadratic time.
+CHUNK = 256
+
+
+def _once(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once: one that a lambda refers to may be computed for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _chunks(items: Column) -> Column:
+    """An array in pieces of ``CHUNK`` elements; an empty one has one empty piece."""
+    pieces = lambda whole: F.transform(F.sequence(F.lit(1), F.greatest(F.size(whole), F.lit(1)), F.lit(CHUNK)), lambda i: F.slice(whole, i, CHUNK))
+    return _once(items, pieces)
 
 
 def _found(text: Column, rank: int, kind: str, pattern: str, group: int, least: int) -> Column:
@@ -46,8 +59,13 @@ def _found(text: Column, rank: int, kind: str, pattern: str, group: int, least:
         return F.struct(end.alias("at"), F.when(F.length(match["part"]) >= least, F.concat(state["spans"], span))
                         .otherwise(state["spans"]).alias("spans"))
 
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    spans = F.aggregate(matches, empty, step, lambda state: state["spans"])
+
+    def add_chunk(state: Column, chunk: Column) -> Column:
+        found = F.aggregate(chunk, F.struct(state["at"].alias("at"), F.array().cast(SPANS).alias("spans")), step)
+        return _once(found, lambda f: F.struct(f["at"].alias("at"), F.concat(state["chunks"], F.array(f["spans"])).alias("chunks")))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("chunks"))
+    spans = F.aggregate(_chunks(matches), start, add_chunk, lambda state: F.flatten(state["chunks"]))
     # A cheap test first: most texts have no match that is long enough.
     likely = pattern[:-1] + f"{{{least - 4 * (kind == 'access')},}}" if group == 0 and pattern.endswith("+") else pattern
     return F.when(text.rlike(likely), spans).otherwise(F.array().cast(SPANS))
@@ -104,7 +122,14 @@ def _with_spans(rows: DataFrame, text: str, ratios: dict[str, float], base: str,
     found = F.array_sort(F.concat(*(_found(F.col(text), i, *p) for i, p in enumerate(PATTERNS))))
     likely = f"{spans}_likely"
     rows = rows.withColumn(base, found).withColumn(likely, _found(F.col(text), len(PATTERNS), MODEL_KIND, CANDIDATE, 0, 20))
-    fresh = F.filter(likely, lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    meet = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+    # The pattern spans in chunks, with what each chunk reaches over.
+    near = F.transform(_chunks(F.col(base)), lambda some: F.struct(
+        F.array_min(F.transform(some, lambda b: b["start"])).alias("start"), F.array_max(F.transform(some, lambda b: b["end"])).alias("end"),
+        some.alias("spans")))
+    apart = lambda near: F.filter(likely, lambda s: ~F.exists(near, lambda some: F.coalesce(meet(some, s), F.lit(False)) & F.exists(
+        some["spans"], lambda b: meet(b, s))))
+    fresh = _once(near, apart)
     model = F.when(F.size(likely) > 0, F.filter(fresh, lambda s: _ratio(s["value"], ratios) >= LEAST_RATIO)).otherwise(F.col(likely))
     return rows.withColumn(spans, F.array_sort(F.concat(base, model))).drop(likely)
 

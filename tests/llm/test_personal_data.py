@@ -1,16 +1,17 @@
 import hashlib
 import random
 import re
+import time
 
 from burstline.llm.personal_data import (
-    KINDS, Region, learn_personal_data, learn_spans, luhn, pattern_spans, personal_data_digests,
+    KINDS, Covered, Region, learn_personal_data, learn_spans, luhn, pattern_spans, personal_data_digests,
 )
 
 # All addresses and numbers here are made up for the test.
 TEXTS = [
     None, "", "plain words", "mail ann.b+c@mail.example.org, or é@x.y a@b a@b.c%d@e.f @x.y a@@b.c", "10.0.0.1 999.1.1.1 1.2.3.4.5.6.7.8 1.2.3",
     "4111 1111 1111 1111 or 4111-1111-1111-1112 and 41111111111111110", "+1 (212) 555-0100 +12 +1234567 +99 1234 5678 90 12345678",
-    "日本 +44 20 7946 0958", "0000000000000000 x 1.1.1.0001",
+    "日本 +44 20 7946 0958", "0000000000000000 x 1.1.1.0001", "0" * 5000 + ".1.1.1", "0" * 4000 + "7.1.1.0",
 ]
 
 
@@ -18,7 +19,7 @@ def expected(text):
     text, out = text or "", []
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda s, d: True),
-        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda s, d: all(int(p) <= 255 for p in s.split("."))),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda s, d: all(int(p.lstrip("0") or 0) <= 255 for p in s.split("."))),
         "card": (r"[0-9]([\x20-]?[0-9])+", lambda s, d: 16 <= len(d) <= 19 and luhn(d)),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda s, d: 8 <= len(d) <= 15)}
     for kind, (pattern, good) in rules.items():
@@ -86,3 +87,23 @@ def test_texts_full_of_numbers_do_not_crowd_out_other_kinds(spark):
     for kind in range(len(KINDS)):
         mine = {s for s in truth if s[1] == kind}
         assert len(mine & found) > 0.9 * len(mine), KINDS[kind]
+
+
+def test_long_lines_take_time_in_proportion(spark):
+    # One made-up line of a megabyte, full of made-up addresses and numbers.
+    rng = random.Random(8)
+    line = " ".join(made_up_texts(rng, 2500))
+    table = spark.createDataFrame([(1, line), (2, "a1" * 300_000)], "doc_id long, text string")
+    start = time.time()
+    got = {r.doc_id: r for r in personal_data_digests(table).collect()}
+    assert time.time() - start < 120
+    assert len(line) > 800_000 and got[1].n_email == sum(k == "email" for k, *_ in expected(line))
+
+
+def test_overlap_by_bisection():
+    rng = random.Random(7)
+    for _ in range(300):
+        spans = [(0, a, a + rng.randrange(1, 9)) for a in rng.sample(range(40), rng.randrange(6))]
+        taken = Covered(spans)
+        for a in range(45):
+            assert taken.meets(a, a + 3) == any(b < a + 3 and a < c for _, b, c in spans)
