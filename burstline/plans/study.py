@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from burstline import schemas
 from burstline.config import job_dir
-from burstline.operators import study
+from burstline.operators import resampling, study
 from burstline.plans import reports, service
 from burstline.plans.common import feed, merged_readings
 from burstline.sources.feeds import read_table, table_path
@@ -35,6 +35,19 @@ def fuse_sensors(spark: SparkSession, folder: str) -> DataFrame:
     return study.fuse_sensors(merged_readings(spark, folder))
 
 
+def resample_recordings(spark: SparkSession, folder: str, step_ms: int = resampling.STEP_MS, out: str | None = None) -> DataFrame:
+    """The motion sensors of all phones at one even sampling rate, written as a table."""
+    root = out or job_dir(spark, f"resample-recordings-{int(step_ms)}", folder)
+    readings = merged_readings(spark, folder, schemas.MOTION_SENSORS)
+    return publish(resampling.resample(readings, step_ms), root)
+
+
+def movement_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """The main movement frequency of every ten seconds of recording, such as the step rate."""
+    resampled = resampling.resample(merged_readings(spark, folder, ("accelerometer",)))
+    return resampling.movement_frequency(resampled)
+
+
 def participant_compliance(spark: SparkSession, folder: str) -> DataFrame:
     """How much each participant records, and for how many of the sessions they answer."""
     feeds = None

@@ -3,21 +3,52 @@
 import math
 from collections import Counter
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from burstline.functions import avro
 from burstline.operators import approx
-from burstline.operators.activity import ACTIVITIES
+from burstline.operators.activity import ACTIVITIES, clean_labels
 from burstline.operators.messages import latest_schema, registry_rows
 from burstline.plans import activity, messages, reports, service
 from burstline.plans.common import merged_readings
 from burstline.sources.feeds import read_table
 
 
-def test_activity_model_meets_held_out_agreement(spark, data_dir):
-    _model, report = activity.fit_activity_model(spark, f"{data_dir}/sf0.1")
-    assert report["held_out"] >= 5
-    assert report["agreement"] >= 0.7
+def test_every_report_is_held_out_once_and_most_agree(spark, data_dir, tmp_path):
+    folder, root = f"{data_dir}/sf0.1", str(tmp_path / "run")
+    sessions = {(r.user_id, r.session_id) for r in activity.activity_recognition(spark, folder, root).collect()}
+    reports = [r for r in clean_labels(read_table(spark, folder, "activity_labels")).collect() if (r.user_id, r.session_id) in sessions]
+    held = spark.read.parquet(f"{root}/held_out_reports").collect()
+    assert sorted(r.label_id for r in held) == sorted(r.label_id for r in reports)
+    summary = spark.read.parquet(f"{root}/held_out").first()
+    assert summary.held_out == len(held) >= 50
+    assert summary.agreement == sum(r.activity == r.reported for r in held) / len(held) >= 0.7
+    assert PipelineModel.load(f"{root}/model").stages
+
+
+def test_shares_of_a_burst_count_its_windows(spark, data_dir):
+    folder = f"{data_dir}/sf0.1"
+    windows, sessions = {}, {}
+    for r in service.sessionize_readings(spark, folder).where("sensor = 'accelerometer'").collect():
+        key = r.user_id, r.burst_no
+        sessions.setdefault(key, set()).add(r.session_id)
+        if r.time_ms >= 10 ** 12 and len(r.readings) == 3 and all(math.isfinite(v) for v in r.readings):
+            windows.setdefault(key, set()).add(r.time_ms // 10_000)
+    reported = {}
+    for r in clean_labels(read_table(spark, folder, "activity_labels")).collect():
+        reported.setdefault((r.user_id, r.session_id), set()).add(r.activity)
+    mix = {(r.user_id, r.burst_no): r for r in activity.burst_activity_mix(spark, folder).collect()}
+    assert {key: r.windows for key, r in mix.items()} == {key: len(found) for key, found in windows.items()}
+    right = total = 0
+    for key, r in mix.items():
+        shares = {name: r[name] for name in ACTIVITIES}
+        assert math.isclose(sum(shares.values()), 1.0)
+        assert all(math.isclose(s * r.windows, round(s * r.windows), abs_tol=1e-9) for s in shares.values())
+        known = reported.get((key[0], *sessions[key]), ()) if len(sessions[key]) == 1 else ()
+        if len(known) == 1:
+            right, total = right + shares[next(iter(known))] * r.windows, total + r.windows
+    assert right >= 0.7 * total > 0
 
 
 def test_activity_labels_every_session_once(spark, data_dir):
@@ -137,7 +168,6 @@ def test_transitions_count_consecutive_segments(spark, data_dir):
 
 
 def test_label_agreement_rows_follow_reports(spark, data_dir):
-    from burstline.operators.activity import clean_labels
 
     folder = f"{data_dir}/sf0.1"
     rows = activity.session_label_agreement(spark, folder).collect()
