@@ -7,6 +7,7 @@ A day's run adds a ``day=...`` folder to each of the four outputs and to the sto
 * ``summary``: one row per user with readings on the day.
 
 All it reads of the past are the newest earlier ``state`` and the ``first-seen`` users, never their readings.
+The feeds are first sorted into a folder for each day, in one pass, so that a day's run reads only its own rows.
 A rerun of the latest day replaces its folders and starts from the same state, so it changes nothing.
 """
 
@@ -23,7 +24,7 @@ from burstline import schemas
 from burstline.config import job_dir
 from burstline.operators import bursts, roster, rounding
 from burstline.operators.merge import merge_sensors
-from burstline.plans.common import feed
+from burstline.plans.common import feed, merged_readings
 from burstline.sources import paths
 from burstline.sources.sinks import publish, write_table
 from burstline.streaming.roster import FIRST_SEEN
@@ -32,6 +33,7 @@ SUMMARY = T.StructType([T.StructField("user_id", T.StringType()), T.StructField(
                         *(T.StructField(name, T.LongType()) for name in bursts.STATE_COLUMNS)])
 STATE = T.StructType([SUMMARY["user_id"], *(SUMMARY[name] for name in bursts.STATE_COLUMNS)])
 _DAY = T.StructField("day", T.DateType())
+DAY_PARTS = 32
 
 
 def _read_days(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
@@ -39,17 +41,20 @@ def _read_days(spark: SparkSession, root: str, schema: T.StructType) -> DataFram
     return spark.read.schema(full).parquet(root) if paths.exists(spark, root) else spark.createDataFrame([], full)
 
 
-def feed_days(spark: SparkSession, folder: str) -> list[dt.date]:
-    """The UTC dates on which readings arrived, in order."""
-    days = None
-    for sensor in schemas.SENSORS:
-        some = feed(spark, folder, sensor).select(F.floor(F.unix_millis("kafka_ts") / 86_400_000).cast("int").alias("day")).distinct()
-        days = some if days is None else days.union(some)
-    return [dt.date(1970, 1, 1) + dt.timedelta(days=r.day) for r in days.distinct().orderBy("day").collect()]
+def sort_into_days(readings: DataFrame, path: str) -> list[dt.date]:
+    """Store merged readings in a folder for each UTC date of arrival; returns the dates in order.
+
+    Feeds are seldom stored by time, so without this every day's run would scan them whole. A day's rows are
+    dealt to several tasks.
+    """
+    day = F.date_from_unix_date(F.floor(F.col("arrival_ms") / 86_400_000).cast("int"))
+    rows = readings.withColumn("day", day).repartition("day", F.pmod("seq", F.lit(DAY_PARTS)))
+    write_table(rows, path, partition_by=["day"])
+    return sorted(dt.date.fromisoformat(name.split("=")[1]) for name in paths.names(readings.sparkSession, path) if name.startswith("day="))
 
 
 def day_readings(spark: SparkSession, folder: str, day: dt.date) -> DataFrame:
-    """The merged feeds of one day; the bounds on ``kafka_ts`` reach the scans."""
+    """The merged feeds of one day, for a run of that day alone; the bounds on ``kafka_ts`` reach the scans."""
     start = (day - dt.date(1970, 1, 1)).days * 86_400
     arrived = (F.col("kafka_ts") >= F.timestamp_seconds(F.lit(start))) & (F.col("kafka_ts") < F.timestamp_seconds(F.lit(start + 86_400)))
     return merge_sensors({sensor: feed(spark, folder, sensor).where(arrived) for sensor in schemas.SENSORS})
@@ -94,6 +99,7 @@ def daily_service_run(spark: SparkSession, folder: str, root: str | None = None)
     ``last_arrival_ms`` are the user's running stats after the day's last record.
     """
     root = root or job_dir(spark, "daily-service", folder)
-    for day in feed_days(spark, folder):
-        run_day(day_readings(spark, folder, day), root, day)
+    arrived = f"{root}/arrived"
+    for day in sort_into_days(merged_readings(spark, folder), arrived):
+        run_day(spark.read.schema(schemas.READINGS).parquet(f"{arrived}/day={day}"), root, day)
     return _read_days(spark, f"{root}/summary", SUMMARY).select("day", "user_id", "records", "is_new", "count", "elapsed_cs", "last_arrival_ms")

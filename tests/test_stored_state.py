@@ -60,6 +60,15 @@ def test_days_in_turn_equal_one_full_run(spark, data_dir, tmp_path):
     assert outputs() == full and rows_of(spark.read.parquet(f"{root}/state/day={last}")) == state
 
 
+def test_each_day_is_stored_apart(spark, tmp_path):
+    day = 86_400_000
+    rows = [("a", 1, "s", [1.0], "light", arrival, seq, 0) for seq, arrival in enumerate([0, day - 1, day, -1, 3 * day, 3 * day])]
+    days = daily.sort_into_days(readings_df(spark, [*rows, (None, *rows[0][1:])]), f"{tmp_path}/arrived")
+    assert days == [dt.date(1969, 12, 31), dt.date(1970, 1, 1), dt.date(1970, 1, 2), dt.date(1970, 1, 4)]
+    stored = [spark.read.parquet(f"{tmp_path}/arrived/day={d}").orderBy("arrival_ms", "seq").collect() for d in days]
+    assert [[r.arrival_ms for r in some] for some in stored] == [[-1], [0, 0, day - 1], [day], [3 * day, 3 * day]]
+
+
 def test_stream_continues_from_its_state_table(spark, tmp_path):
     """Three micro-batches, one with late rows and one delivered twice, against the fold over pandas frames."""
     def batch(rows):
