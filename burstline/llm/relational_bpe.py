@@ -17,7 +17,7 @@ from __future__ import annotations
 from base64 import b64decode
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import islice, pairwise
 
 import duckdb
 import numpy as np
@@ -32,8 +32,11 @@ from burstline.llm.session import prepare
 #: The split pattern of the rank files: letters, numbers, contractions, other signs, white space. A piece that
 #: starts with a letter or a number fits no other alternative, so the most frequent ones come first.
 PIECES = regex.compile(r""" ?\p{L}+| ?\p{N}+|'s|'t|'re|'ve|'m|'ll|'d| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-SLICE_PIECES = 1 << 20
+SLICE_PIECES = 1 << 17
 KNOWN_WORDS = 1 << 19
+#: New words are contracted about this many characters at a time (a longer word whole), as each step holds several rows
+#: for every character.
+LEARNED_CHARACTERS = 1 << 18
 
 MERGES = """
 create table merges as
@@ -78,7 +81,7 @@ class RelationalCoder:
         vocabulary = pa.table({"token": pa.array([int(rank) for _, rank in pairs], pa.int32()),
                                "bytes": pa.array([b64decode(token).hex() for token, _ in pairs])})
         self._query("create table vocabulary as select * from vocabulary_rows", vocabulary_rows=vocabulary)
-        self.database.execute(MERGES)
+        self._merges = False  # made by the first encoding: decoding needs none
         self._known: dict[str, bytes] = {}  # words met, with their tokens as 32-bit numbers
         self._of_byte = np.zeros(256, np.int32)
         for token, rank in pairs:
@@ -92,6 +95,9 @@ class RelationalCoder:
 
     def _learn(self, texts: list[str]) -> None:
         """Contract distinct new words and remember their tokens."""
+        if not self._merges:
+            self.database.execute(MERGES)
+            self._merges = True
         fresh = pa.table({"word": np.arange(len(texts), dtype=np.int32), "text": pa.array(texts, pa.string())})
         whole = self._query("select word, text, token from fresh left join vocabulary on bytes = lower(hex(text))",
                             fresh=fresh).to_arrow_table()
@@ -110,7 +116,10 @@ class RelationalCoder:
             if len(known) + len(fresh) > KNOWN_WORDS:
                 known.clear()
                 fresh = texts
-            self._learn(fresh)
+            part = np.cumsum(np.fromiter(map(len, fresh), np.int64, len(fresh))) // LEARNED_CHARACTERS
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(fresh)]
+            for begin, end in pairwise(cuts):
+                self._learn(fresh[begin:end])
         data = [known[text] for text in texts]
         offsets = np.concatenate([[0], np.cumsum(np.fromiter(map(len, data), np.int64, len(data)) // 4)])
         return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(data), np.int32))

@@ -69,3 +69,15 @@ def test_slices_and_a_forgotten_cache_change_nothing(coder, library, monkeypatch
     got = coder.encode(texts)
     assert got.to_pylist() == [library.encode_ordinary(t or "") for t in texts]
     assert coder.decode(got) == [(t or "").encode() for t in texts]
+
+
+def test_memory_is_bounded_by_the_characters_learned_at_once(library, monkeypatch):
+    with open(FILE, "rb") as file:
+        coder = RelationalCoder(file.read())
+    assert coder.decode(coder.encode([])) == []
+    monkeypatch.setattr(relational_bpe, "LEARNED_CHARACTERS", 1000)
+    learned, learn = [], coder._learn
+    monkeypatch.setattr(coder, "_learn", lambda words: (learned.append(sum(map(len, words))), learn(words)))
+    texts = [f"w{i}x{i * i}" for i in range(3000)] + ["long" * 700, "after"]
+    assert coder.encode(texts).to_pylist() == [library.encode_ordinary(t) for t in texts]
+    assert len(learned) > 10 and max(learned) <= 2800 + 1000
