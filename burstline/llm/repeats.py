@@ -61,14 +61,29 @@ class Minimisers:
         return at[begins], np.diff(np.append(begins, len(at)))
 
     def hot_runs(self, hot: np.ndarray) -> tuple[np.ndarray, dict]:
-        """First windows of the runs whose minimiser is in ``hot``, and the columns that HOT_RUNS adds."""
+        """First windows of the runs whose minimiser is in ``hot``, and the columns that HOT_RUNS adds.
+
+        Equal windows of a run that overlap or touch, as in a word said again and again, make one entry.
+        """
         wanted = np.isin(self.smallest, hot)
         begin, count = self.runs(wanted)
         windows = self.hashes.windows(self.window)
-        offsets = np.concatenate([[0], np.cumsum(count)]).astype(np.int32)
+        place = np.flatnonzero(wanted & self.valid)
+        run = np.repeat(np.arange(len(begin)), count)
+        order = np.lexsort((windows[place], run))  # stable, so places ascend
+        place, run = place[order], run[order]
+        value = windows[place]
+        new = np.ones(len(place), dtype=bool)
+        new[1:] = (np.diff(run) > 0) | (value[1:] != value[:-1]) | (np.diff(place) > self.window)
+        first = np.flatnonzero(new)
+        last = np.append(first[1:], len(place))[: len(first)] - 1
+        entries = pa.StructArray.from_arrays(
+            [value[first].view(np.int64), (place[first] - begin[run[first]]).astype(np.int32),
+             (place[last] - begin[run[first]]).astype(np.int32)], ["window", "first", "last"])
         return begin, {
             "gram": self.smallest[begin].view(np.int64), "whole": SpanHashes(windows).of(begin, begin + count).view(np.int64),
-            "windows": pa.ListArray.from_arrays(offsets, windows[wanted & self.valid].view(np.int64))}
+            "size": count.astype(np.int64),
+            "windows": pa.ListArray.from_arrays(np.searchsorted(run[first], np.arange(len(begin) + 1)).astype(np.int32), entries)}
 
 
 def count_places(hashes: np.ndarray, prefixes: np.ndarray | None = None) -> pa.RecordBatch:
@@ -98,6 +113,11 @@ def in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bitmap[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0
 
 
+def hot_bar(total: int) -> int:
+    """The number of places over which a minimiser is hot, among ``total`` places."""
+    return max(min(total // HOT_SHARE, HOT_PLACES), total // HOT_LIMIT, 1000)
+
+
 @dataclass
 class Repeated:
     """Grams that are minimisers at two places or more. ``table`` holds them with their counts."""
@@ -115,29 +135,31 @@ def repeated_minimisers(documents: DataFrame, places: Callable[[Iterator[pa.Reco
     table = counted.where("places > 1").checkpoint()
     bitmap = hash_bitmap(table, "gram", filter_bits)
     total = table.agg(F.sum("places")).first()[0] or 0
-    least = max(min(total // HOT_SHARE, HOT_PLACES), total // HOT_LIMIT, 1000)
-    hot = table.where(F.col("places") > least).select("gram").toArrow().column("gram").to_numpy()
+    hot = table.where(F.col("places") > hot_bar(total)).select("gram").toArrow().column("gram").to_numpy()
     context = documents.sparkSession.sparkContext
     return Repeated(table, bitmap, context.broadcast(np.sort(hot.astype(np.int64).view(np.uint64))))
 
 
-HOT_RUNS = "gram long, whole long, windows array<long>, key_a long, key_b long, start long"
+HOT_RUNS = ("gram long, whole long, size long, windows array<struct<window: long, first: int, last: int>>, "
+            "key_a long, key_b long, start long")
 
 
 def repeated_hot_ranges(runs: DataFrame, width: int) -> DataFrame:
     """Ranges covered by repeated windows of hot minimisers, from runs of consecutive windows (HOT_RUNS).
 
-    ``whole`` is the hash of a run's content. Equal runs are added up in the map tasks and found repeated as a
+    ``whole`` is the hash of a run's content and ``size`` its number of windows; ``windows`` says where in the run
+    each different one starts first and last. Equal runs are added up in the map tasks and found repeated as a
     whole; only the windows of different runs are counted one by one. Joins are of the kind that Spark splits
     when skewed. So a minimiser shared by a large part of the corpus never gathers in one task.
     """
     different = runs.groupBy("gram", "whole").agg(
         F.count("*").alias("n"), F.first(F.struct("key_a", "key_b", "start", "windows")).alias("run")).checkpoint()
-    windows = different.select("gram", "n", "run.key_a", "run.key_b", "run.start", F.posexplode("run.windows").alias("nth", "window"))
-    repeated = windows.groupBy("gram", "window").agg(F.sum("n").alias("places")).where("places > 1").drop("places")
-    single = windows.where("n = 1").join(repeated, ["gram", "window"]).select(
-        "key_a", "key_b", (F.col("start") + F.col("nth")).alias("start"), (F.col("start") + F.col("nth") + width).alias("end"))
-    copies = runs.select("gram", "whole", "key_a", "key_b", "start", F.size("windows").alias("size")).join(
+    windows = different.select("gram", "n", "run.key_a", "run.key_b", "run.start", F.inline("run.windows"))
+    repeated = windows.groupBy("gram", "window").agg(
+        F.sum("n").alias("places"), F.max(F.col("last") > F.col("first")).alias("within")).where("places > 1 or within")
+    single = windows.where("n = 1").join(repeated.select("gram", "window"), ["gram", "window"]).select(
+        "key_a", "key_b", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + width).alias("end"))
+    copies = runs.select("gram", "whole", "key_a", "key_b", "start", "size").join(
         different.where("n > 1").select("gram", "whole"), ["gram", "whole"])
     return single.unionByName(copies.select("key_a", "key_b", "start", (F.col("start") + F.col("size") - 1 + width).alias("end")))
 

@@ -3,6 +3,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pytest
+
+from burstline.llm.repeats import Minimisers
 from burstline.llm.substring_dedup import passage_digests, remove_repeated_passages
 
 ODD = [(None, "a b"), (1, None), (2, ""), (3, " \t\n"), (4, "one"), (4, "one")]
@@ -71,3 +75,22 @@ def test_long_patterned_words_differ(spark):
     assert [r.n_removed for r in got] == [0, 0]
     same = remove_repeated_passages(spark.createDataFrame([rows[0], (2, rows[0][1])], "doc_id long, text string")).collect()
     assert [r.n_removed for r in same] == [35, 35]
+
+
+def test_a_phrase_said_again_and_again_is_one_entry_for_each_different_window():
+    units = np.tile(np.array([3, 8], dtype=np.uint64), 500)
+    found = Minimisers(units, np.array([0, 1000]), 35, 5)
+    begin, columns = found.hot_runs(np.unique(found.smallest))
+    assert begin.tolist() == [0] and columns["size"].tolist() == [966]
+    assert sorted((w["first"], w["last"]) for w in columns["windows"].to_pylist()[0]) == [(0, 964), (1, 965)]
+
+
+@pytest.mark.parametrize("gap", [0, 20, 34, 35, 36, 50])
+def test_hot_windows_match_brute_force(spark, monkeypatch, gap):
+    """All minimisers are hot; one window recurs within a text after words of its own."""
+    monkeypatch.setattr("burstline.llm.repeats.hot_bar", lambda total: 1)
+    passage = ["a"] * 5 + [f"p{i}" for i in range(25)] + ["a"] * 5
+    between = [x for i in range(gap // 5 + 1) for x in ["a"] * 5 + [f"own{i}"]][:gap]
+    rows = [*made_up_rows(seed=gap), (200, " ".join(passage + between + passage)), (201, " ".join(["x", *passage, "y"]))]
+    got = passage_digests(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got), key=str) == expected(rows, 35)
