@@ -47,6 +47,7 @@ join vocabulary l on l.bytes = whole.bytes[:place] join vocabulary r on r.bytes
 
 #: ``start`` holds the bytes of words as tokens. ``place`` and ``stop`` say where a token starts and ends,
 #: counted over all words, with a gap between two words.
+#: Only words with several pairs of the smallest rank need those in order, to leave out pairs that overlap.
 CONTRACTION = """
 with recursive contraction as (
     select word, place, stop, token, false as done from start
@@ -57,10 +58,14 @@ with recursive contraction as (
         left join merges m on m.pair = l.token::bigint << 32 | r.token
         where not l.done),
     best as materialized (select word, min(merged) as merged from pairs group by word),
+    found as materialized (select * from pairs join best using (word, merged)),
+    several as materialized (select word from found group by word having count(*) > 1),
     candidates as (
         select *, row_number() over w as i, lag(stop) over w is distinct from place as apart
-        from pairs join best using (word, merged) window w as (partition by word order by place)),
+        from found where word in (from several) window w as (partition by word order by place)),
     chosen as materialized (
+        select place, stop as absorbed, pair_stop, merged from found where word not in (from several)
+        union all
         select place, stop as absorbed, pair_stop, merged from (
             select *, i - max(i) filter (apart) over (partition by word order by place) as nth from candidates)
         where nth % 2 = 0)
@@ -114,8 +119,7 @@ class RelationalCoder:
         known = self._known
         if fresh := [text for text in texts if text not in known]:
             if len(known) + len(fresh) > KNOWN_WORDS:
-                known.clear()
-                fresh = texts
+                self._known = known = {text: known[text] for text in texts if text in known}
             part = np.cumsum(np.fromiter(map(len, fresh), np.int64, len(fresh))) // LEARNED_CHARACTERS
             cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(fresh)]
             for begin, end in pairwise(cuts):
