@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from burstline.llm.text_arrays import SpanHashes, sliding_min
+from burstline.llm.text_arrays import SpanHashes, mix, sliding_min
 
 FILTER_BITS = 27
 #: A minimiser with over 1 / HOT_SHARE of all minimiser places, or over HOT_PLACES, is hot. Only a corpus with
@@ -25,6 +25,8 @@ FILTER_BITS = 27
 HOT_SHARE = 2000
 HOT_PLACES = 1 << 15
 HOT_LIMIT = 1 << 22
+#: Windows of different runs are compared about this many at a time before they are compared one by one.
+PART_WINDOWS = 16
 RANGES = "key_a long, key_b long, start long, end long"
 
 
@@ -63,7 +65,9 @@ class Minimisers:
     def hot_runs(self, hot: np.ndarray) -> tuple[np.ndarray, dict]:
         """First windows of the runs whose minimiser is in ``hot``, and the columns that HOT_RUNS adds.
 
-        Equal windows of a run that overlap or touch, as in a word said again and again, make one entry.
+        Equal windows of a run that overlap or touch, as in a word said again and again, make one entry. The entries
+        ascend by place, and neighbouring ones form parts. Parts are cut at distances from the minimiser's first place,
+        so that equal passages of different runs have equal parts wherever those runs begin.
         """
         wanted = np.isin(self.smallest, hot)
         begin, count = self.runs(wanted)
@@ -77,13 +81,33 @@ class Minimisers:
         new[1:] = (np.diff(run) > 0) | (value[1:] != value[:-1]) | (np.diff(place) > self.window)
         first = np.flatnonzero(new)
         last = np.append(first[1:], len(place))[: len(first)] - 1
+        order = np.lexsort((place[first], run[first]))
+        first, last = first[order], last[order]
+        value, run = value[first], run[first]
+        near, far = place[first] - begin[run], place[last] - begin[run]
         entries = pa.StructArray.from_arrays(
-            [value[first].view(np.int64), (place[first] - begin[run[first]]).astype(np.int32),
-             (place[last] - begin[run[first]]).astype(np.int32)], ["window", "first", "last"])
+            [value.view(np.int64), near.astype(np.int32), far.astype(np.int32)], ["window", "first", "last"])
+        part = (near - self._first_places(begin)[run]) // min(PART_WINDOWS, self.window)
+        cuts = np.flatnonzero((np.diff(run, prepend=-1) != 0) | (np.diff(part, prepend=0) != 0))
+        sums = lambda of, by: by.reduceat(of, cuts) if len(cuts) else of
+        parts = pa.StructArray.from_arrays(
+            [sums(mix(value), np.add).view(np.int64), near[cuts].astype(np.int32), sums(far, np.maximum).astype(np.int32),
+             (cuts - np.searchsorted(run, run[cuts]) + 1).astype(np.int32), np.diff(np.append(cuts, len(run))).astype(np.int32)],
+            ["part", "first", "last", "entry", "entries"])
+        lists = lambda rows, items: pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(begin) + 1)).astype(np.int32), items)
         return begin, {
             "gram": self.smallest[begin].view(np.int64), "whole": SpanHashes(windows).of(begin, begin + count).view(np.int64),
             "size": count.astype(np.int64),
-            "windows": pa.ListArray.from_arrays(np.searchsorted(run[first], np.arange(len(begin) + 1)).astype(np.int32), entries)}
+            "windows": lists(run, entries), "parts": lists(run[cuts], parts)}
+
+    def _first_places(self, begin: np.ndarray) -> np.ndarray:
+        """How far after each window's start its minimiser first occurs."""
+        out = np.zeros(len(begin), dtype=np.int64)
+        for at in range(0, len(begin), 1 << 14):  # bounds the memory for a long text
+            some = begin[at: at + (1 << 14)]
+            grams = np.lib.stride_tricks.sliding_window_view(self.grams, self.window - self.gram + 1)[some]
+            out[at: at + len(some)] = (grams == self.smallest[some, None]).argmax(axis=1)
+        return out
 
 
 def count_places(hashes: np.ndarray, prefixes: np.ndarray | None = None) -> pa.RecordBatch:
@@ -141,6 +165,7 @@ def repeated_minimisers(documents: DataFrame, places: Callable[[Iterator[pa.Reco
 
 
 HOT_RUNS = ("gram long, whole long, size long, windows array<struct<window: long, first: int, last: int>>, "
+            "parts array<struct<part: long, first: int, last: int, entry: int, entries: int>>, "
             "key_a long, key_b long, start long")
 
 
@@ -148,20 +173,31 @@ def repeated_hot_ranges(runs: DataFrame, width: int) -> DataFrame:
     """Ranges covered by repeated windows of hot minimisers, from runs of consecutive windows (HOT_RUNS).
 
     ``whole`` is the hash of a run's content and ``size`` its number of windows; ``windows`` says where in the run
-    each different one starts first and last. Equal runs are added up in the map tasks and found repeated as a
-    whole; only the windows of different runs are counted one by one. Joins are of the kind that Spark splits
-    when skewed. So a minimiser shared by a large part of the corpus never gathers in one task.
+    each different one starts first and last, and ``parts`` which of them stand together. Equal runs are added up in the
+    map tasks and found repeated as a whole, then equal parts of different runs; only the windows of different parts are
+    counted one by one. So near copies make rows for the places where they differ, not for every window. Joins are
+    of the kind that Spark splits when skewed. So a minimiser shared by a large part of the corpus never gathers in one task.
     """
+    row = ["key_a", "key_b", "start"]
     different = runs.groupBy("gram", "whole").agg(
-        F.count("*").alias("n"), F.first(F.struct("key_a", "key_b", "start", "windows")).alias("run")).checkpoint()
-    windows = different.select("gram", "n", "run.key_a", "run.key_b", "run.start", F.inline("run.windows"))
+        F.count("*").alias("n"), F.first(F.struct(*row, "windows", "parts")).alias("run")).checkpoint()
+    copies = runs.select("gram", "whole", *row, "size").join(different.where("n > 1").select("gram", "whole"), ["gram", "whole"])
+
+    nested = F.expr("transform(run.parts, p -> struct(p.part, p.first, p.last, slice(run.windows, p.entry, p.entries) as windows))")
+    parts = different.select("gram", "n", *(f"run.{c}" for c in row), F.inline(nested))
+    different_parts = parts.groupBy("gram", "part").agg(
+        F.sum("n").alias("n"), F.first(F.struct(*row, "windows")).alias("run")).checkpoint()
+    shared = parts.where("n = 1").select("gram", "part", *row, "first", "last").join(
+        different_parts.where("n > 1").select("gram", "part"), ["gram", "part"])
+
+    windows = different_parts.select("gram", "n", *(f"run.{c}" for c in row), F.inline("run.windows"))
     repeated = windows.groupBy("gram", "window").agg(
         F.sum("n").alias("places"), F.max(F.col("last") > F.col("first")).alias("within")).where("places > 1 or within")
-    single = windows.where("n = 1").join(repeated.select("gram", "window"), ["gram", "window"]).select(
-        "key_a", "key_b", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + width).alias("end"))
-    copies = runs.select("gram", "whole", "key_a", "key_b", "start", "size").join(
-        different.where("n > 1").select("gram", "whole"), ["gram", "whole"])
-    return single.unionByName(copies.select("key_a", "key_b", "start", (F.col("start") + F.col("size") - 1 + width).alias("end")))
+    single = windows.where("n = 1").join(repeated.select("gram", "window"), ["gram", "window"])
+    found = lambda rows, first, last: rows.select(
+        "key_a", "key_b", (F.col("start") + first).alias("start"), (F.col("start") + last + width).alias("end"))
+    return (found(copies, F.lit(0), F.col("size") - 1).unionByName(found(shared, F.col("first"), F.col("last")))
+            .unionByName(found(single, F.col("first"), F.col("last"))))
 
 
 def ranges_by_row(ranges: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@ import hashlib
 import random
 from collections import Counter
 
-from burstline.llm.suffix_dedup import byte_digests
+from burstline.llm.suffix_dedup import byte_digests, repeated_byte_ranges
 from burstline.llm.suffix_merge import common_prefix, merge_runs, neighbour_prefixes
+from burstline.llm.text_arrays import with_row_keys
 
 
 def expected(rows, window=200):
@@ -54,5 +55,22 @@ def test_hot_string_is_removed_everywhere(spark):
     assert sorted(map(tuple, got.collect()), key=str) == expected(rows)
 
 
+def test_near_copies_make_few_ranges(spark, monkeypatch):
+    """All minimisers are hot; made-up near copies share most windows, but hardly any run of them as a whole."""
+    monkeypatch.setattr("burstline.llm.repeats.hot_bar", lambda total: 1)
+    rng = random.Random(2)
+    shared = "".join(rng.choice("abcdefgh") for _ in range(1500))
+    rows = []
+    for i in range(60):
+        at = sorted(rng.sample(range(1500), 3))
+        rows.append((i, "".join(chr(0x41 + rng.randrange(26)) if j in at else c for j, c in enumerate(shared))))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, byte_digests(documents).collect()), key=str) == expected(rows)
+    texts = [text for _, text in rows]
+    seen = Counter(t[i: i + 200] for t in texts for i in range(1301))
+    repeated = sum(n for n in seen.values() if n > 1)
+    assert repeated_byte_ranges(with_row_keys(documents)).count() < repeated / 5
+
+
 def test_empty_table(spark):
     assert byte_digests(spark.createDataFrame([], "doc_id long, text string, start int")).count() == 0
