@@ -45,33 +45,29 @@ from vocabulary whole, unnest(range(2, length(whole.bytes), 2)) cut(place)
 join vocabulary l on l.bytes = whole.bytes[:place] join vocabulary r on r.bytes = whole.bytes[place + 1:]
 """
 
-#: ``start`` holds the bytes of words as tokens. ``place`` and ``stop`` say where a token starts and ends,
-#: counted over all words, with a gap between two words.
-#: Only words with several pairs of the smallest rank need those in order, to leave out pairs that overlap.
+#: ``start`` holds the bytes of words as tokens, by word and ``place`` (counted over all words). One thread keeps the rows of a
+#: step in the order in which the step before gave them, so a token's neighbour is in the next row; joins need not keep it.
+#: Among neighbouring pairs of the smallest rank, which overlap, every second one is contracted (``takes``).
 CONTRACTION = """
 with recursive contraction as (
-    select word, place, stop, token, false as done from start
+    select word, place, token, false as done from start
     union all
     (with pairs as materialized (
-        select l.word, l.place, l.stop, l.token, r.stop as pair_stop, m.merged
-        from contraction l left join contraction r on l.stop = r.place
-        left join merges m on m.pair = l.token::bigint << 32 | r.token
-        where not l.done),
+        select l.word, l.place, l.token, m.merged
+        from (select word, place, token, case when lead(word) over () = word
+                                         then token::bigint << 32 | lead(token) over () end as pair
+              from contraction where not done) l
+        left join merges m on m.pair = l.pair),
     best as materialized (select word, min(merged) as merged from pairs group by word),
-    found as materialized (select * from pairs join best using (word, merged)),
-    several as materialized (select word from found group by word having count(*) > 1),
-    candidates as (
-        select *, row_number() over w as i, lag(stop) over w is distinct from place as apart
-        from found where word in (from several) window w as (partition by word order by place)),
-    chosen as materialized (
-        select place, stop as absorbed, pair_stop, merged from found where word not in (from several)
-        union all
-        select place, stop as absorbed, pair_stop, merged from (
-            select *, i - max(i) filter (apart) over (partition by word order by place) as nth from candidates)
-        where nth % 2 = 0)
-    select p.word, p.place, coalesce(c.pair_stop, p.stop), coalesce(c.merged, p.token), best.merged is null
-    from pairs p join best using (word) left join chosen c on p.place = c.place
-    where p.place not in (select absorbed from chosen))
+    marked as (
+        select p.word, p.place, p.token, best.merged, coalesce(p.merged = best.merged, false) as fits
+        from pairs p join best using (word) order by p.place),
+    numbered as (select *, row_number() over () as i from marked),
+    chosen as (
+        select *, fits and (i - coalesce(max(i) filter (not fits) over (rows unbounded preceding), 0)) % 2 = 1 as takes
+        from numbered),
+    kept as (select *, coalesce(lag(takes) over (), false) as absorbed from chosen)
+    select word, place, case when takes then merged else token end, merged is null from kept where not absorbed)
 )
 select word, list(token order by place) as tokens from contraction where done group by word
 """
@@ -114,36 +110,36 @@ class RelationalCoder:
         stops = (4 * np.cumsum(tokens.value_lengths().to_numpy())).tolist()
         self._known.update(zip(found["text"].to_pylist(), (data[a:b] for a, b in zip([0, *stops], stops, strict=False)), strict=True))
 
-    def _tokens_of(self, texts: list[str]) -> pa.ListArray:
-        """The token ids of distinct words, in their order."""
-        known = self._known
-        if fresh := [text for text in texts if text not in known]:
-            if len(known) + len(fresh) > KNOWN_WORDS:
-                self._known = known = {text: known[text] for text in texts if text in known}
+    def _tokens_of(self, words: list[str]) -> list[bytes]:
+        """The tokens of each word, as 32-bit numbers."""
+        found = list(map(self._known.get, words))
+        if missing := [i for i, tokens in enumerate(found) if tokens is None]:
+            fresh = list(dict.fromkeys(words[i] for i in missing))
+            if len(self._known) + len(fresh) > KNOWN_WORDS:
+                self._known = {word: tokens for word, tokens in zip(words, found, strict=True) if tokens is not None}
             part = np.cumsum(np.fromiter(map(len, fresh), np.int64, len(fresh))) // LEARNED_CHARACTERS
             cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(fresh)]
             for begin, end in pairwise(cuts):
                 self._learn(fresh[begin:end])
-        data = [known[text] for text in texts]
-        offsets = np.concatenate([[0], np.cumsum(np.fromiter(map(len, data), np.int64, len(data)) // 4)])
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(data), np.int32))
+            for i in missing:
+                found[i] = self._known[words[i]]
+        return found
 
     def _bytes_as_tokens(self, words: pa.Table) -> pa.Table:
         """Rows of the table ``start`` for words (word, text)."""
         data = [text.encode() for text in words["text"].to_pylist()]
         lengths = np.fromiter(map(len, data), np.int64, len(data))
-        place = np.arange(lengths.sum()) + np.repeat(np.arange(len(data)), lengths)
-        return pa.table({"word": np.repeat(words["word"].to_numpy(), lengths), "place": place, "stop": place + 1,
+        return pa.table({"word": np.repeat(words["word"].to_numpy(), lengths), "place": np.arange(lengths.sum()),
                          "token": self._of_byte[np.frombuffer(b"".join(data), np.uint8)]})
 
     def encode(self, texts: list[str | None]) -> pa.ListArray:
         """The token ids of every text; null is empty."""
         counts, parts = np.zeros(len(texts), np.int64), [np.empty(0, np.int32)]
         for owners, pieces in _slices(texts):
-            coded = pa.array(pieces, pa.string()).dictionary_encode()
-            tokens = self._tokens_of(coded.dictionary.to_pylist()).take(coded.indices)
-            counts += np.bincount(owners, tokens.value_lengths().to_numpy(), len(texts)).astype(np.int64)
-            parts.append(tokens.flatten().to_numpy())
+            tokens = self._tokens_of(pieces)
+            lengths = np.fromiter(map(len, tokens), np.int64, len(tokens)) // 4
+            counts += np.bincount(owners, lengths, len(texts)).astype(np.int64)
+            parts.append(np.frombuffer(b"".join(tokens), np.int32))
         return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), np.concatenate(parts))
 
     def decode(self, tokens: pa.ListArray) -> list[bytes]:

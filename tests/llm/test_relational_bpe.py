@@ -4,6 +4,7 @@ import random
 import sys
 from base64 import b64decode
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -81,3 +82,21 @@ def test_memory_is_bounded_by_the_characters_learned_at_once(library, monkeypatc
     texts = [f"w{i}x{i * i}" for i in range(3000)] + ["long" * 700, "after"]
     assert coder.encode(texts).to_pylist() == [library.encode_ordinary(t) for t in texts]
     assert len(learned) > 10 and max(learned) <= 2800 + 1000
+
+
+def test_known_words_are_not_contracted_again(coder, library, monkeypatch):
+    learned, learn = [], coder._learn
+    monkeypatch.setattr(coder, "_learn", lambda words: (learned.extend(words), learn(words)))
+    texts = ["zqa zqb zqa", " zqb" * 50, "zqa zqc zqb"]
+    for _ in range(2):
+        assert coder.encode(texts).to_pylist() == [library.encode_ordinary(t) for t in texts]
+    assert sorted(learned) == sorted({*learned}) and {" zqb", " zqc"} <= {*learned}
+
+
+def test_a_step_contracts_without_joining_neighbours(coder):
+    """Steps read a token's neighbour from the next row: one join finds merges, one the smallest rank of each word."""
+    coder.encode(["a made-up wordzqx"])  # makes the merge table
+    row = {"word": pa.array([0], pa.int32()), "place": pa.array([0]), "token": pa.array([0], pa.int32())}
+    coder.database.register("start", pa.table(row))
+    plan = coder.database.sql("explain " + relational_bpe.CONTRACTION).fetchall()[0][1]
+    assert plan.lower().replace("_", " ").count("hash join") == 2
